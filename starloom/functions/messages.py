@@ -9,9 +9,10 @@ rules in two places, which a pattern over the raw text closes:
 * a string field holding a number, boolean, array or object is accepted by
   Spark as the raw JSON text.
 
-The pattern looks for ``"name":`` directly after ``{`` or ``,``.  Inside a JSON
-string a double quote is always escaped, so that sequence only occurs at real
-member positions of a well-formed object.
+The pattern collects the keys of members whose value is not a JSON string,
+looking for ``"key":`` directly after ``{`` or ``,``.  Inside a JSON string a
+double quote is always escaped, so that sequence only occurs at real member
+positions of a well-formed object.
 """
 
 from __future__ import annotations
@@ -48,44 +49,46 @@ _SYNTAX_SCHEMA = T.StructType(
 _OBJECT_SHAPE = f"(?s)^{_WS}\\{{.*\\}}{_WS}$"
 
 
-def _member(names: list[str]) -> str:
-    # The last white-space run is possessive so that it cannot give back a
-    # space to the look-ahead that follows.
-    return f"[{{,]{_WS}\"(?:{'|'.join(names)})\"{_WS}:{_WS}+"
+# A member whose value is neither a JSON string nor null; group 1 is its key.
+_NON_STRING_MEMBER = f"[{{,]{_WS}\"([^\"\\\\]*)\"{_WS}:{_WS}+(?!\"|null[ \\t\\n\\r,}}])"
 
 
-# A string field whose value is neither a JSON string nor null, or a decimal
-# field whose value is a JSON string.
-_LOOSE_TYPES = (
-    f"{_member(STRING_FIELDS)}(?!\"|null(?:[ \\t\\n\\r,}}]))"
-    f"|{_member(list(DECIMAL_FIELDS))}\""
-)
+def parse_payload(value: Column) -> Column:
+    """The message value parsed into the typed 50-field struct plus the parser's corrupt-record column."""
+    return F.from_json(value.cast("string"), _TYPED_SCHEMA, _JSON_OPTIONS)
+
+
+def non_string_keys(value: Column) -> Column:
+    """Keys of the members whose value is neither a JSON string nor null."""
+    return F.regexp_extract_all(value.cast("string"), F.lit(_NON_STRING_MEMBER), 1)
 
 
-def decode_columns(value: Column) -> tuple[Column, Column]:
-    """Decode a message value into ``(event, reason)``.
+def decode_reason(value: Column, parsed: Column, non_string: Column) -> Column:
+    """Why a message is not a sale event, or null when it is one.
 
-    ``event`` is the typed struct of the 50 fields (plus the parser's corrupt
-    record column) and is meaningful only when ``reason`` is null.  ``reason``
-    is ``'empty'`` for a null or zero-length value, ``'bad field'`` for a JSON
-    object with a field that does not fit its type, and ``'not an object'`` for
-    anything else: invalid UTF-8, invalid or truncated JSON, or JSON that is not
-    an object.
+    ``'empty'`` for a null or zero-length value, ``'bad field'`` for a JSON
+    object with a field that does not fit its type, and ``'not an object'``
+    for anything else: invalid UTF-8, invalid or truncated JSON, or JSON that
+    is not an object.  ``parsed`` is :func:`parse_payload` of ``value`` and
+    ``non_string`` is :func:`non_string_keys` of it; both are passed in so that
+    a plan computes each once per row.
     """
     text = value.cast("string")
-    typed = F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS)
     syntax_ok = F.from_json(text, _SYNTAX_SCHEMA, _JSON_OPTIONS)[CORRUPT].isNull()
-    reason = (
+    loose = F.arrays_overlap(non_string, F.array(*[F.lit(f) for f in STRING_FIELDS]))
+    for f in DECIMAL_FIELDS:
+        # Spark reads a decimal from a JSON string too; a present decimal whose
+        # member is not among the non-string ones was written as a string.
+        loose = loose | (parsed[f].isNotNull() & ~F.array_contains(non_string, f))
+    return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(REASON_EMPTY))
         .when(~F.is_valid_utf8(value), F.lit(REASON_NOT_OBJECT))
         .when(~text.rlike(_OBJECT_SHAPE), F.lit(REASON_NOT_OBJECT))
-        .when(typed.isNull(), F.lit(REASON_NOT_OBJECT))
-        .when(typed[CORRUPT].isNotNull(), F.when(syntax_ok, F.lit(REASON_BAD_FIELD)).otherwise(F.lit(REASON_NOT_OBJECT)))
-        .when(text.rlike(_LOOSE_TYPES), F.lit(REASON_BAD_FIELD))
+        .when(parsed.isNull(), F.lit(REASON_NOT_OBJECT))
+        .when(parsed[CORRUPT].isNotNull(),
+              F.when(syntax_ok, F.lit(REASON_BAD_FIELD)).otherwise(F.lit(REASON_NOT_OBJECT)))
+        .when(loose, F.lit(REASON_BAD_FIELD))
     )
-    # The parsed struct is returned as it is: rebuilding it field by field lets
-    # the optimizer assume a non-null parse for blank text.
-    return typed, reason
 
 
 def encode_event(fields: list[Column] | None = None) -> Column:

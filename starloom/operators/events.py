@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starloom.functions.messages import decode_columns
-from starloom.model import FIELD_ORDER
+from starloom.functions.messages import decode_reason, non_string_keys, parse_payload
+from starloom.model import EVENT_SCHEMA, FIELD_ORDER, LOG_SCHEMA
 
 META = ["topic", "partition", "offset", "timestamp"]
 
+# Rows of a decoded log with the raw value kept (null for events when landed).
+DECODED_SCHEMA = T.StructType(
+    [LOG_SCHEMA[c] for c in META]
+    + [T.StructField("reason", T.StringType()), LOG_SCHEMA["value"]]
+    + list(EVENT_SCHEMA.fields)
+)
+
 
 def decode_log(log: DataFrame, keep_value: bool = False) -> DataFrame:
     """Every landed row with its decode outcome: ``reason`` is null for an event.
@@ -17,13 +25,16 @@ def decode_log(log: DataFrame, keep_value: bool = False) -> DataFrame:
     The result is narrow (no shuffle): topic, partition, offset, timestamp,
     reason, optionally the raw value, then the 50 typed fields.
 
-    The parse sits inside a one-row generator.  Catalyst does not push filters
+    The payload is parsed in its own projection and the struct passes through
+    a one-row generator.  Catalyst does not push filters
     below a generator, so later predicates on the fields (constraint checks,
     accepted rows) read the parsed struct instead of parsing the payload again.
     """
-    event, reason = decode_columns(F.col("value"))
     keep = ["value"] if keep_value else []
-    decoded = log.select(*META, *keep, F.inline(F.array(F.struct(reason.alias("reason"), event.alias("_event")))))
+    parsed = log.select(*META, "value", parse_payload(F.col("value")).alias("_event"),
+                        non_string_keys(F.col("value")).alias("_non_string"))
+    reason = decode_reason(F.col("value"), F.col("_event"), F.col("_non_string"))
+    decoded = parsed.select(*META, *keep, F.inline(F.array(F.struct(reason.alias("reason"), F.col("_event")))))
     return decoded.select(*META, "reason", *keep, *[F.col("_event")[f].alias(f) for f in FIELD_ORDER])
 
 

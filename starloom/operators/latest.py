@@ -21,16 +21,17 @@ def position(ts: str = "timestamp", partition: str = "partition", offset: str =
     return F.struct(F.col(ts).alias("ts"), F.col(partition).alias("partition"), F.col(offset).alias("offset"))
 
 
-def latest_by_key(df: DataFrame, key: str, columns: list[str], pos: Column | None = None,
+def latest_by_key(df: DataFrame, key: str | list[str], columns: list[str], pos: Column | None = None,
                   keep_position: bool = False) -> DataFrame:
-    """One row per ``key``: ``columns`` from the row of greatest ``pos``.
+    """One row per ``key`` (a column or a list of them): ``columns`` from the row of greatest ``pos``.
 
     With ``keep_position`` the winning position is returned as ``_pos``.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     pos = pos if pos is not None else position(*POSITION_FIELDS)
     winner = F.max_by(F.struct(*[F.col(c) for c in columns], pos.alias("_pos")), pos)
-    out = df.groupBy(key).agg(winner.alias("_w"))
-    cols = [F.col(key)] + [F.col("_w")[c].alias(c) for c in columns]
+    out = df.groupBy(*keys).agg(winner.alias("_w"))
+    cols = [F.col(k) for k in keys] + [F.col("_w")[c].alias(c) for c in columns]
     if keep_position:
         cols.append(F.col("_w")["_pos"].alias("_pos"))
     return out.select(*cols)

@@ -17,17 +17,38 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """A landed message log stored as Parquet, read with the declared schema."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """A landed message log stored as Parquet, read with the declared schema.
 
+    Decoding is CPU-bound, so a scan that yields fewer splits than
+    ``min_partitions`` (default: the cluster's parallelism), as one large row
+    group does, is spread round-robin before any work; a large log is left as
+    the scan splits it.
+    """
+    return spread(spark.read.schema(LOG_SCHEMA).parquet(path), min_partitions)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (default: the cluster's parallelism)."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed message log folder read as a stream, oldest files first."""
+
+def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """The log files of ``folder`` read as a stream, oldest files first.
+
+    ``file_glob`` picks the log's files when the folder holds other tables;
+    ``max_files_per_trigger`` bounds the size of one micro-batch.
+    """
     reader = spark.readStream.schema(LOG_SCHEMA).option("latestFirst", "false")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def read_kafka_stream(
