@@ -7,27 +7,22 @@ aggregate first, so hot keys and hot copy groups shrink inside each task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIMENSIONS, STAR_TABLES, Dimension
+from starloom.operators.common import union_all
 from starloom.operators.constraints import REASON_NULL_KEY, REASON_TOO_LONG, is_accepted
 from starloom.operators.star import dimension_rows
 from starloom.sources.topic import MESSAGE_KEY
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def load_report(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` for the six star tables, 0 for an empty table."""
     parts = [tables[name].agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name in STAR_TABLES]
-    return _union(parts)
+    return union_all(parts)
 
 
 def _key_text(dim: Dimension):
@@ -45,7 +40,7 @@ def latest_sources(events: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS)
             F.col("_pos.partition").alias("partition"),
             F.col("_pos.offset").alias("offset"),
         ))
-    return _union(parts)
+    return union_all(parts)
 
 
 def reject_summary(decoded: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS) -> DataFrame:
@@ -137,9 +132,9 @@ def dimension_key_coverage(events: DataFrame, dims: tuple[Dimension, ...] = DIME
         F.count(F.lit(1)).alias("event_keys"),
         F.count_if(~F.col("kept")).alias("rejected_only_keys"),
     )
-    rows = _union([dimension_rows(events, dim).agg(F.count(F.lit(1)).alias("dimension_rows"))
+    rows = union_all([dimension_rows(events, dim).agg(F.count(F.lit(1)).alias("dimension_rows"))
                    .select(F.lit(dim.name).alias("table_name"), "dimension_rows") for dim in dims])
-    names = _union([events.sparkSession.createDataFrame([(d.name,)], "table_name string") for d in dims])
+    names = union_all([events.sparkSession.createDataFrame([(d.name,)], "table_name string") for d in dims])
     return (
         names.join(keys, "table_name", "left").join(rows, "table_name", "left")
         .select("table_name",
@@ -162,6 +157,6 @@ def approx_dimension_cardinality(events: DataFrame, dims: tuple[Dimension, ...]
                  F.when(is_accepted(dim), _key_text(dim)).alias("key_value")) for dim in dims])).alias("k"))
     est = stacked.groupBy(F.col("k.table_name").alias("table_name")).agg(
         F.approx_count_distinct("k.key_value", rsd).cast("double").alias("approx_rows"))
-    names = _union([events.sparkSession.createDataFrame([(d.name,)], "table_name string") for d in dims])
+    names = union_all([events.sparkSession.createDataFrame([(d.name,)], "table_name string") for d in dims])
     return names.join(est, "table_name", "left").select(
         "table_name", F.coalesce("approx_rows", F.lit(0.0)).alias("approx_rows"))
