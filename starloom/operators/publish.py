@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from starloom.functions.cells import clean, failure, to_decimal, to_int
 from starloom.functions.messages import encode_event
 from starloom.model import DECIMAL_FIELDS, FIELD_ORDER, INT_FIELDS
+from starloom.operators.common import compute_once
 
 _RECORD_KEY = ["path", "file_order", "record_no"]
 
 
 def clean_records(records: DataFrame) -> DataFrame:
     """The records with every field cleaned: edge white space removed, blank as null."""
-    return records.select(*_RECORD_KEY, *[clean(F.col(f)).alias(f) for f in FIELD_ORDER])
+    return compute_once(records, _RECORD_KEY, **{f: clean(F.col(f)) for f in FIELD_ORDER})
 
 
 def clean_cells_long(records: DataFrame) -> DataFrame:
@@ -34,36 +35,47 @@ def _bad_fields(cleaned: DataFrame, fields: list[str], typed: dict) -> F.Column:
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
+_NUMERIC = [f for f in FIELD_ORDER if f in INT_FIELDS or f in DECIMAL_FIELDS]
+
+
+def _typed_value(f: str) -> F.Column:
+    return to_int(F.col(f)) if f in INT_FIELDS else to_decimal(F.col(f), *DECIMAL_FIELDS[f])
+
+
+def _with_failures(cleaned: DataFrame) -> DataFrame:
+    """Cleaned records plus, per numeric field, its typed value and failure reason, each computed once."""
+    typed = compute_once(cleaned, _RECORD_KEY + FIELD_ORDER, **{f"_t_{f}": _typed_value(f) for f in _NUMERIC})
+    return compute_once(typed, typed.columns,
+                        **{f"_r_{f}": failure(F.col(f), F.col(f"_t_{f}")) for f in _NUMERIC})
+
+
+def _bad_fields(fields: list[str]) -> F.Column:
+    flags = [F.when(F.col(f"_r_{f}").isNotNull(), F.lit(f)) for f in fields]
+    return F.filter(F.array(*flags), lambda x: x.isNotNull())
+
+
 def typed_integers(cleaned: DataFrame) -> DataFrame:
     """The eight integer fields typed, with the names of those that failed."""
-    typed = {f: to_int(F.col(f)) for f in INT_FIELDS}
-    return cleaned.select("path", "record_no", *[typed[f].alias(f) for f in INT_FIELDS],
-                          _bad_fields(cleaned, INT_FIELDS, typed).alias("bad_fields"))
+    checked = _with_failures(cleaned)
+    return checked.select("path", "record_no", *[F.col(f"_t_{f}").alias(f) for f in INT_FIELDS],
+                          _bad_fields(INT_FIELDS).alias("bad_fields"))
 
 
 def typed_decimals(cleaned: DataFrame) -> DataFrame:
     """The four decimal fields typed, with the names of those that failed."""
     fields = list(DECIMAL_FIELDS)
-    typed = {f: to_decimal(F.col(f), *DECIMAL_FIELDS[f]) for f in fields}
-    return cleaned.select("path", "record_no", *[typed[f].alias(f) for f in fields],
-                          _bad_fields(cleaned, fields, typed).alias("bad_fields"))
+    checked = _with_failures(cleaned)
+    return checked.select("path", "record_no", *[F.col(f"_t_{f}").alias(f) for f in fields],
+                          _bad_fields(fields).alias("bad_fields"))
 
 
 def typed_records(cleaned: DataFrame) -> DataFrame:
     """Records with all 50 fields typed and ``_rejects``: an array of (field, text, reason)."""
-    cols, rejects = [], []
-    for f in FIELD_ORDER:
-        if f in INT_FIELDS:
-            t = to_int(F.col(f))
-        elif f in DECIMAL_FIELDS:
-            t = to_decimal(F.col(f), *DECIMAL_FIELDS[f])
-        else:
-            cols.append(F.col(f))
-            continue
-        cols.append(t.alias(f))
-        rejects.append(F.when(failure(F.col(f), t).isNotNull(), F.struct(
-            F.lit(f).alias("field"), F.col(f).alias("text"), failure(F.col(f), t).alias("reason"))))
-    return cleaned.select(*_RECORD_KEY, *cols,
+    checked = _with_failures(cleaned)
+    cols = [F.col(f"_t_{f}").alias(f) if f in _NUMERIC else F.col(f) for f in FIELD_ORDER]
+    rejects = [F.when(F.col(f"_r_{f}").isNotNull(), F.struct(
+        F.lit(f).alias("field"), F.col(f).alias("text"), F.col(f"_r_{f}").alias("reason"))) for f in _NUMERIC]
+    return checked.select(*_RECORD_KEY, *cols,
                           F.filter(F.array(*rejects), lambda x: x.isNotNull()).alias("_rejects"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import FIELD_ORDER
 from starloom.operators.common import compute_once
+from starloom.sources.topic import spread
 
 # A quoted cell (with anything after its closing quote kept as text) or a bare one.
 _CELL = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
@@ -102,7 +103,9 @@ def csv_records(parsed: DataFrame) -> DataFrame:
     """One row per record: path, file_order, record_no and the 50 fields as raw text."""
     rows = parsed.select("path", "file_order", "header",
                          F.posexplode("records").alias("_i", "_record"))
-    rows = compute_once(rows, ["path", "file_order", "header"],
+    # A file's records come out of the task that split the file; spreading
+    # them lets every core cut cells, even when one file holds most records.
+    rows = compute_once(spread(rows), ["path", "file_order", "header"],
                         record_no=(F.col("_i") + 1).cast("int"), _cells=split_cells(F.col("_record")))
     return rows.select("path", "file_order", "record_no",
                        *[bind(F.col("header"), F.col("_cells"), f).alias(f) for f in FIELD_ORDER])
