@@ -19,38 +19,48 @@ _EDGE_SPACE = r"(?U)\A[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+\z"
 _DIGITS = r"[0-9](?:_?[0-9])*"
 NUMBER = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 
+ColumnOrName = Column | str
+
 REASON_NOT_A_NUMBER = "not a number"
 REASON_OUT_OF_RANGE = "out of range"
 
 
-def clean(raw: Column) -> Column:
+def _col(c: ColumnOrName) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def clean(raw: ColumnOrName) -> Column:
     """Text with white space removed at both ends; null when nothing is left."""
+    raw = _col(raw)
     return F.nullif(F.regexp_replace(raw, _EDGE_SPACE, ""), F.lit(""))
 
 
-def is_number(text: Column) -> Column:
-    return text.rlike(NUMBER)
+def is_number(text: ColumnOrName) -> Column:
+    return _col(text).rlike(NUMBER)
 
 
 def _plain(text: Column) -> Column:
     return F.regexp_replace(text, "_", "")
 
 
-def to_int(text: Column) -> Column:
+def to_int(text: ColumnOrName) -> Column:
     """A cleaned number truncated toward zero as INT; null for null, bad text or overflow."""
+    text = _col(text)
     # DECIMAL(38,18) holds every value whose truncation can fit an INT, so the
     # decimal-to-int cast does the truncation and the range check.
     exact = _plain(text).try_cast("decimal(38,18)")
     return F.when(is_number(text), exact.try_cast("int"))
 
 
-def to_decimal(text: Column, precision: int, scale: int) -> Column:
+def to_decimal(text: ColumnOrName, precision: int, scale: int) -> Column:
     """A cleaned number rounded half away from zero to ``scale``; null for bad text or overflow."""
+    text = _col(text)
     return F.when(is_number(text), _plain(text).try_cast(f"decimal({precision},{scale})"))
 
 
-def failure(text: Column, typed: Column) -> Column:
+def failure(text: ColumnOrName, typed: ColumnOrName) -> Column:
     """Why a cleaned cell could not be typed, or null when it could (or is null)."""
+    text, typed = _col(text), _col(typed)
     return (F.when(text.isNull() | typed.isNotNull(), F.lit(None).cast("string"))
             .when(is_number(text), F.lit(REASON_OUT_OF_RANGE))
             .otherwise(F.lit(REASON_NOT_A_NUMBER)))

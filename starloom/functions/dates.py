@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 MONTH_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
-def parse_month_first(text: Column) -> Column:
+def parse_month_first(text: Column | str) -> Column:
     """``M/d/yyyy`` text as a DATE; null when the text is not exactly that or the day does not exist."""
+    text = F.col(text) if isinstance(text, str) else text
     return F.when(text.rlike(MONTH_FIRST), F.try_to_date(text, "M/d/yyyy"))
