@@ -1,15 +1,5 @@
-"""DuckDB SQL stating what some queries return, over the input tables as views.
+"""DuckDB SQL stating what queries return, over the input tables as views of the same names."""
 
-Each ``.sql`` file here is named for what it computes and is used by the tests
-to check the Spark query of the same name.
-"""
+from starloom.oracles.sql import all_sql
 
-from __future__ import annotations
-
-from pathlib import Path
-
-_HERE = Path(__file__).parent
-
-
-def all_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+__all__ = ["all_sql"]
