@@ -41,23 +41,24 @@ def is_accepted(dim: Dimension) -> Column:
     return cond
 
 
+def _tagged(table_name: str):
+    def tag(v: Column) -> Column:
+        return F.struct(F.lit(table_name).alias("table_name"), v["column_name"].alias("column_name"),
+                        v["reason"].alias("reason"))
+    return tag
+
+
 def constraint_rejects(events: DataFrame, dims: tuple[Dimension, ...]) -> DataFrame:
     """One row per (table_name, partition, offset, column_name) that breaks a constraint.
 
-    Copies of a message give equal rows, so the narrow result is deduplicated
-    instead of the wide events.
+    The violations of all dimensions are gathered in one projection and
+    exploded, so the events are read once.  Copies of a message give equal
+    rows, so the narrow result is deduplicated instead of the wide events.
     """
-    parts = []
-    for dim in dims:
-        parts.append(
-            events.select(F.lit(dim.name).alias("table_name"), "topic", "partition", "offset",
-                          F.explode(violations(dim)).alias("v"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    tagged = [F.transform(violations(dim), _tagged(dim.name)) for dim in dims]
+    out = events.select("topic", "partition", "offset", F.explode(F.concat(*tagged)).alias("v"))
     return (
-        out.select("table_name", "topic", "partition", "offset",
+        out.select(F.col("v.table_name").alias("table_name"), "topic", "partition", "offset",
                    F.col("v.column_name").alias("column_name"), F.col("v.reason").alias("reason"))
         .dropDuplicates(["table_name", "topic", "partition", "offset", "column_name"])
         .drop("topic")

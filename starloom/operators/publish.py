@@ -106,10 +106,12 @@ def as_log(msgs: DataFrame, topic: str, partition: int = 0) -> DataFrame:
     """Messages in the landed-log shape, ordered by (file_order, record_no).
 
     All messages of one publish run share its timestamp; the offset packs
-    (file_order, record_no) into one rising number, and both travel as headers.
+    (file_order, record_no) into one rising number; the file's path and both
+    numbers travel as headers.
     """
     offset = F.shiftleft(F.col("file_order").cast("bigint"), 32) + F.col("record_no").cast("bigint")
     headers = F.array(
+        F.struct(F.lit("path").alias("key"), F.col("path").cast("binary").alias("value")),
         F.struct(F.lit("file_order").alias("key"), F.col("file_order").cast("string").cast("binary").alias("value")),
         F.struct(F.lit("record_no").alias("key"), F.col("record_no").cast("string").cast("binary").alias("value")),
     )

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIMENSIONS, STAR_TABLES, Dimension
 from starloom.operators.common import union_all
 from starloom.operators.constraints import REASON_NULL_KEY, REASON_TOO_LONG, is_accepted
-from starloom.operators.star import dimension_rows
 from starloom.sources.topic import MESSAGE_KEY
 
 
@@ -30,17 +29,22 @@ def _key_text(dim: Dimension):
 
 
 def latest_sources(events: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS) -> DataFrame:
-    """For every dimension row, the message that supplied it."""
-    parts = []
-    for dim in dims:
-        rows = dimension_rows(events, dim, keep_position=True)
-        parts.append(rows.select(
-            F.lit(dim.name).alias("table_name"),
-            F.col(dim.key.name).cast("string").alias("key_value"),
-            F.col("_pos.partition").alias("partition"),
-            F.col("_pos.offset").alias("offset"),
-        ))
-    return union_all(parts)
+    """For every dimension row, the message that supplied it.
+
+    Only the winning position is needed, so the five dimensions are stacked
+    into one (table_name, key_value, position) projection and reduced by one
+    aggregation: the events are read once, not once per dimension.
+    """
+    stacked = events.select(F.explode(F.array(*[
+        F.when(is_accepted(dim), F.struct(
+            F.lit(dim.name).alias("table_name"), _key_text(dim).alias("key_value"),
+            F.struct(F.col("timestamp").alias("ts"), F.col("partition").alias("partition"),
+                     F.col("offset").alias("offset")).alias("pos")))
+        for dim in dims])).alias("k")).where(F.col("k").isNotNull())
+    latest = stacked.groupBy(F.col("k.table_name").alias("table_name"), F.col("k.key_value").alias("key_value")) \
+        .agg(F.max("k.pos").alias("pos"))
+    return latest.select("table_name", "key_value", F.col("pos.partition").alias("partition"),
+                         F.col("pos.offset").alias("offset"))
 
 
 def reject_summary(decoded: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS) -> DataFrame:
@@ -127,20 +131,23 @@ def key_outcomes(events: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS) ->
 
 
 def dimension_key_coverage(events: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS) -> DataFrame:
-    """Per dimension: distinct event keys, keys whose every event was rejected, and dimension rows."""
+    """Per dimension: distinct event keys, keys whose every event was rejected, and dimension rows.
+
+    A dimension holds one row per key with at least one accepted event, so one
+    aggregation over the stacked keys of all five dimensions gives all three
+    counts in a single pass over the events.
+    """
     keys = key_outcomes(events, dims).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("event_keys"),
         F.count_if(~F.col("kept")).alias("rejected_only_keys"),
+        F.count_if(F.col("kept")).alias("dimension_rows"),
     )
-    rows = union_all([dimension_rows(events, dim).agg(F.count(F.lit(1)).alias("dimension_rows"))
-                   .select(F.lit(dim.name).alias("table_name"), "dimension_rows") for dim in dims])
     names = union_all([events.sparkSession.createDataFrame([(d.name,)], "table_name string") for d in dims])
     return (
-        names.join(keys, "table_name", "left").join(rows, "table_name", "left")
+        names.join(F.broadcast(keys), "table_name", "left")
         .select("table_name",
-                F.coalesce("event_keys", F.lit(0)).cast("bigint").alias("event_keys"),
-                F.coalesce("rejected_only_keys", F.lit(0)).cast("bigint").alias("rejected_only_keys"),
-                F.coalesce("dimension_rows", F.lit(0)).cast("bigint").alias("dimension_rows"))
+                *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                  for c in ("event_keys", "rejected_only_keys", "dimension_rows")])
     )
 
 

@@ -7,6 +7,8 @@ table folder, one row per file) or read with :func:`read_drop_folder`.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,25 +104,26 @@ def publish_run(spark: SparkSession, tables_dir: str, log_root: str, quarantine:
     rejects = publish.cell_rejects(typed)
     if not quarantine and rejects.limit(1).count() > 0:
         raise CellRejectsFound("records with bad numbers in the drop folder; publish run stopped")
-    publish.as_log(publish.messages(typed), topic).write.parquet(log_dir)
-    rejects.write.parquet(rejects_dir)
+    jobs = [lambda: publish.as_log(publish.messages(typed), topic).write.parquet(log_dir),
+            lambda: rejects.write.parquet(rejects_dir)]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for fut in [pool.submit(j) for j in jobs]:
+            fut.result()
     return log_dir, rejects_dir
 
 
 def _header(name: str):
-    """The integer value of message header ``name``."""
-    return F.filter("headers", lambda x: x["key"] == F.lit(name))[0]["value"].cast("string").cast("int")
+    """The text of message header ``name``."""
+    return F.filter("headers", lambda x: x["key"] == F.lit(name))[0]["value"].cast("string")
 
 
 def publish_csv_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every valid record as one JSON message; returns the messages as written to the log."""
     log_dir, _ = publish_run(spark, tables_dir, new_work_dir(spark, "published"))
     logged = spark.read.parquet(log_dir)
-    order = {h: _header(h) for h in ("file_order", "record_no")}
-    msgs = logged.select(order["file_order"].alias("file_order"), order["record_no"].alias("record_no"),
+    return logged.select(_header("path").alias("path"), _header("file_order").cast("int").alias("file_order"),
+                         _header("record_no").cast("int").alias("record_no"),
                          F.col("value").cast("string").alias("value"))
-    paths = csv_file_selection(spark, tables_dir).select("path", "file_order")
-    return msgs.join(paths, "file_order").select("path", "file_order", "record_no", "value")
 
 
 def csv_to_star_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
