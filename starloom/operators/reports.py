@@ -167,3 +167,16 @@ def approx_dimension_cardinality(events: DataFrame, dims: tuple[Dimension, ...]
     names = union_all([events.sparkSession.createDataFrame([(d.name,)], "table_name string") for d in dims])
     return names.join(est, "table_name", "left").select(
         "table_name", F.coalesce("approx_rows", F.lit(0.0)).alias("approx_rows"))
+
+
+def daily_sales_summary(facts: DataFrame) -> DataFrame:
+    """Per sale date: facts, units sold, units returned (negative quantities) and revenue.
+
+    Facts without a valid sale date are reported under a null date.
+    """
+    return facts.groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.sum(F.when(F.col("quantity") > 0, F.col("quantity")).otherwise(F.lit(0))).cast("bigint").alias("units_sold"),
+        F.sum(F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0))).cast("bigint").alias("units_returned"),
+        F.sum("total_price").cast(T.DecimalType(22, 2)).alias("revenue"),
+    )

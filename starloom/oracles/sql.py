@@ -238,6 +238,12 @@ def _incremental_report() -> str:
 
 INCREMENTAL_STAR_MERGE = _incremental_report()
 
+DAILY_SALES_SUMMARY = _with(f"""SELECT {_SALE_DATE} AS sale_date, count(*) AS facts,
+  CAST(coalesce(sum(CASE WHEN sale_quantity > 0 THEN sale_quantity ELSE 0 END), 0) AS BIGINT) AS units_sold,
+  CAST(coalesce(sum(CASE WHEN sale_quantity < 0 THEN -sale_quantity ELSE 0 END), 0) AS BIGINT) AS units_returned,
+  CAST(sum(sale_total_price) AS DECIMAL(22,2)) AS revenue
+FROM events GROUP BY 1""")
+
 CSV_FILE_SELECTION = r"""SELECT path, file_name, rank, CAST(row_number() OVER (ORDER BY rank, lower(file_name), file_name) AS INTEGER) AS file_order
 FROM (
   SELECT path, file_name,
@@ -279,6 +285,7 @@ def all_sql() -> dict[str, str]:
         "table_scan_dimensions": DIMENSION_SQL["dim_customer"],
         "compact_dimension_changes": _with(_dimension_sql(DIMENSIONS[0], with_position=True)),
         "csv_file_selection": CSV_FILE_SELECTION,
+        "daily_sales_summary": DAILY_SALES_SUMMARY,
     }
     out.update(DIMENSION_SQL)
     return out

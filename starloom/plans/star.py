@@ -94,3 +94,8 @@ def approx_dimension_cardinality(spark: SparkSession, tables_dir: str) -> DataFr
     """Estimated dimension row counts from sketches of the accepted keys."""
     return reports.approx_dimension_cardinality(sale_events(spark, tables_dir))
 
+
+
+def daily_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale date: facts, units sold and returned, and revenue, from the fact table."""
+    return reports.daily_sales_summary(fact_rows(sale_events(spark, tables_dir)))
