@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.operators import publish
 from starloom.plans.load import load_log, new_star
 from starloom.session import new_work_dir
+from starloom.sinks import fs
 from starloom.sources import landing
 from starloom.sources.topic import read_log
 
@@ -93,14 +94,16 @@ def publish_run(spark: SparkSession, tables_dir: str, log_root: str, quarantine:
                 topic: str = TOPIC) -> tuple[str, str]:
     """Publish the drop folder as a new run of the log below ``log_root``.
 
-    Returns the folders of the published log and of the withheld cells.  Each
-    run writes new folders, so the newest run replaces what an earlier one
-    published, as a recreated topic does.  Without ``quarantine`` a single bad
+    Runs are numbered ``run=0, 1, 2, ...``; readers take the newest run, so a
+    run replaces what an earlier one published, as a recreated topic does,
+    and nothing earlier is deleted.  Returns the folders of the published
+    messages and of the withheld cells.  Without ``quarantine`` a single bad
     number fails the run before anything is written.
     """
     _, typed = _typed(spark, tables_dir)
-    run = new_work_dir(spark, "publish-run").rsplit("/", 1)[1]
-    log_dir, rejects_dir = f"{log_root.rstrip('/')}/{run}/log", f"{log_root.rstrip('/')}/{run}/rejects"
+    runs = fs.partition_values(spark, log_root, "run")
+    run_dir = f"{log_root.rstrip('/')}/run={(runs[-1] + 1) if runs else 0}"
+    log_dir, rejects_dir = f"{run_dir}/log", f"{run_dir}/rejects"
     rejects = publish.cell_rejects(typed)
     if not quarantine and rejects.limit(1).count() > 0:
         raise CellRejectsFound("records with bad numbers in the drop folder; publish run stopped")
@@ -112,6 +115,14 @@ def publish_run(spark: SparkSession, tables_dir: str, log_root: str, quarantine:
     return log_dir, rejects_dir
 
 
+def read_published_log(spark: SparkSession, log_root: str) -> DataFrame:
+    """The messages of the newest publish run below ``log_root``."""
+    runs = fs.partition_values(spark, log_root, "run")
+    if not runs:
+        raise FileNotFoundError(f"no publish run below {log_root}")
+    return read_log(spark, f"{log_root.rstrip('/')}/run={runs[-1]}/log")
+
+
 def _header(name: str):
     """The text of message header ``name``."""
     return F.filter("headers", lambda x: x["key"] == F.lit(name))[0]["value"].cast("string")
@@ -119,8 +130,9 @@ def _header(name: str):
 
 def publish_csv_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every valid record as one JSON message; returns the messages as written to the log."""
-    log_dir, _ = publish_run(spark, tables_dir, new_work_dir(spark, "published"))
-    logged = spark.read.parquet(log_dir)
+    log_root = new_work_dir(spark, "published")
+    publish_run(spark, tables_dir, log_root)
+    logged = read_published_log(spark, log_root)
     return logged.select(_header("path").alias("path"), _header("file_order").cast("int").alias("file_order"),
                          _header("record_no").cast("int").alias("record_no"),
                          F.col("value").cast("string").alias("value"))
@@ -128,5 +140,6 @@ def publish_csv_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_to_star_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the drop folder, then load the published messages into a new star; the load report."""
-    log_dir, _ = publish_run(spark, tables_dir, new_work_dir(spark, "published"))
-    return load_log(new_star(spark), read_log(spark, log_dir))
+    log_root = new_work_dir(spark, "published")
+    publish_run(spark, tables_dir, log_root)
+    return load_log(new_star(spark), read_published_log(spark, log_root))

@@ -107,3 +107,15 @@ def test_publish_withholds_bad_numbers_and_keeps_order(spark, tmp_tables):
     assert json.loads(msgs[1].value)["sale_quantity"] == 3
     report = {r.table_name: r.row_count for r in csv.csv_to_star_end_to_end(spark, tmp_tables).collect()}
     assert report["fact_sales"] == 3 and report["dim_store"] == 2
+
+
+def test_publish_runs_replace_earlier_ones_and_can_refuse_bad_numbers(spark, tmp_tables, tmp_path):
+    import pytest
+    files = {"MOCK_DATA.csv": _csv(["id", "sale_quantity"], "1,2", "2,abc")}
+    _landing(spark, tmp_tables, files)
+    root = str(tmp_path / "log")
+    csv.publish_run(spark, tmp_tables, root)
+    csv.publish_run(spark, tmp_tables, root)
+    assert csv.read_published_log(spark, root).count() == 1
+    with pytest.raises(csv.CellRejectsFound):
+        csv.publish_run(spark, tmp_tables, str(tmp_path / "strict"), quarantine=False)
