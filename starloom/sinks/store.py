@@ -5,7 +5,7 @@ Layout below the store's root::
     generation=G/<dimension>/changes/batch_id=N/     latest row per key of batch N, with its position
     generation=G/<dimension>/compacted/through=M/    one folded set of all changes up to batch M
     generation=G/fact_sales/batch_id=N/              the facts of batch N, with their message key
-    generation=G/quarantine/batch_id=N/              malformed messages and their reason
+    generation=G/landed/batch_id=N/                  decoded rows of batch N; malformed ones keep value and reason
     generation=G/rejects/batch_id=N/                 constraint violations per dimension
 
 * Reading a dimension folds the newest compacted set and the later change sets
@@ -109,9 +109,6 @@ class StarStore:
         """``facts``: the fact columns plus topic, partition and offset of their message."""
         self._write_batch(facts.select(*fact_store_schema().fieldNames()), self._table("fact_sales"), batch_id)
 
-    def write_quarantine(self, rows: DataFrame, batch_id: int) -> None:
-        self._write_batch(rows.select(*QUARANTINE_SCHEMA.fieldNames()), self._table("quarantine"), batch_id)
-
     def write_change_sets(self, dim: Dimension, rows: DataFrame) -> None:
         """Many change sets in one job: ``rows`` carries ``batch_id`` and at most one row per key and batch."""
         out = rows.select(*dim.column_names,
@@ -189,8 +186,10 @@ class StarStore:
         return facts.dropDuplicates(["topic", "partition", "offset"]).select(*FACT_SALES_SCHEMA.fieldNames())
 
     def read_quarantine(self) -> DataFrame:
-        rows = self._read(self._table("quarantine"), QUARANTINE_SCHEMA, "batch_id")
-        return rows.dropDuplicates(["topic", "partition", "offset"]).drop("batch_id")
+        """Malformed messages with their reason: the landed rows that did not decode."""
+        from starloom.operators.events import DECODED_SCHEMA
+        landed = self.read_landed(DECODED_SCHEMA).where(F.col("reason").isNotNull())
+        return landed.select(*QUARANTINE_SCHEMA.fieldNames()).dropDuplicates(["topic", "partition", "offset"])
 
     def read_rejects(self) -> DataFrame:
         rows = self._read(self._table("rejects"), REJECTS_SCHEMA, "batch_id")
@@ -202,10 +201,27 @@ class StarStore:
             out[dim.name] = self.read_dimension(dim)
         return out
 
+    def count_rows(self, name: str) -> DataFrame:
+        """One row, ``row_count``: the rows of table ``name`` as a read returns them.
+
+        A dimension has one row per key over all its change sets and a fact
+        one per message, so counting distinct keys on the narrow key columns
+        gives the count without folding whole rows.
+        """
+        if name == "fact_sales":
+            facts = self._read(self._table("fact_sales"), fact_store_schema(), "batch_id")
+            keys = facts.select("topic", "partition", "offset").distinct()
+        else:
+            dim = next(d for d in DIMENSIONS if d.name == name)
+            keys = self.read_change_sets(dim).select(dim.key.name).distinct()
+        return keys.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+
     def report(self) -> DataFrame:
         """Row counts of the six tables as stored, read back from the store."""
-        from starloom.operators.reports import load_report
-        return load_report(self.tables())
+        from starloom.model import STAR_TABLES
+        from starloom.operators.common import union_all
+        return union_all([self.count_rows(name).select(F.lit(name).alias("table_name"), "row_count")
+                          for name in STAR_TABLES])
 
     # -- compaction ----------------------------------------------------------
     def compact(self, dim: Dimension) -> DataFrame:
