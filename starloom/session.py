@@ -22,6 +22,9 @@ def builder(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSessi
 
     UTC session time keeps message timestamps stable; adaptive execution lets
     Spark coalesce small shuffle partitions and split skewed ones at run time.
+    The jobs build wide expressions (50 fields, each checked), so recording a
+    Python call site for every column function is switched off: it costs a
+    round trip to the JVM per call.
     """
     return (
         SparkSession.builder.master(master)
@@ -32,6 +35,7 @@ def builder(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSessi
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
