@@ -93,9 +93,12 @@ class StarStore:
 
     # -- writing -------------------------------------------------------------
     def _write_batch(self, df: DataFrame, path: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(int(batch_id)))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("batch_id").parquet(path))
+        """Write one batch into its own ``batch_id=N`` folder, replacing an earlier write of it.
+
+        Writing the folder directly, instead of through a partitioned write,
+        spares the sort of every row by a constant partition value.
+        """
+        df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
     def write_change_set(self, dim: Dimension, rows: DataFrame, batch_id: int) -> None:
         """``rows``: the dimension's columns plus ``_pos``, at most one row per key."""
