@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
+
 
 def compute_once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     """``df`` projected to ``keep`` plus ``exprs``, each evaluated once per row.
@@ -21,3 +23,35 @@ def compute_once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def number_rows(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name`` = 1, 2, 3, ... in ascending ``order``, which must be unique.
+
+    The rows are range-partitioned on ``order``, so every task holds one
+    contiguous slice and no slice depends on a hot key.  Each row's number
+    within its slice comes from ``monotonically_increasing_id`` after a sort
+    inside the slice; the slice sizes, one row per task, give the start of each
+    slice.  The numbered slices are checkpointed (to the session's checkpoint
+    folder) first, so a recomputed task cannot shift them.
+    """
+    from starloom.session import checkpoint_root
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    slice_id = F.shiftright(F.col("_mid"), _LOCAL_BITS)
+    sizes = sliced.groupBy(slice_id.alias("_slice")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per task: a bounded table, numbered on one partition and broadcast.
+    starts = sizes.select("_slice", (F.sum("_n").over(Window.orderBy("_slice")) - F.col("_n")).alias("_start"))
+    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    return (
+        sliced.join(F.broadcast(starts), slice_id == F.col("_slice"))
+        .withColumn(name, F.col("_start") + local + 1)
+        .drop("_mid", "_slice", "_start")
+    )

@@ -51,7 +51,7 @@ def message_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct message numbered by arrival order, malformed ones included."""
     msgs = topic.distinct_messages(
         read_sales_log(spark, tables_dir).select("topic", "partition", "offset", "timestamp"))
-    return topic.arrival_ranks(msgs, spark).select("partition", "offset", "timestamp", "arrival_rank")
+    return topic.arrival_ranks(msgs).select("partition", "offset", "timestamp", "arrival_rank")
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,11 +14,11 @@ name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import FIELD_ORDER
-from starloom.operators.common import compute_once
+from starloom.operators.common import compute_once, number_rows
 from starloom.sources.topic import spread
 
 # A quoted cell (with anything after its closing quote kept as text) or a bare one.
@@ -52,7 +52,8 @@ def select_exports(files: DataFrame, folder: str) -> DataFrame:
 
     rank is 0 for ``mock_data.csv``, else the number in the first ``(digits)``
     of the name, else 999; file_order numbers the files by (rank, lower-cased
-    name, name).  Only the small per-file columns take part in the numbering.
+    name, name).  Only the small per-file columns take part in the numbering,
+    which runs range-partitioned like any other dense order.
     """
     prefix = folder if folder.endswith("/") else folder + "/"
     meta = files.select("path", _name(F.col("path")).alias("file_name"))
@@ -63,9 +64,9 @@ def select_exports(files: DataFrame, folder: str) -> DataFrame:
     rank = (F.when(lower == F.lit(FIRST_FILE), F.lit(0))
             .when(number != "", number.try_cast("int"))
             .otherwise(F.lit(UNNUMBERED_RANK)))
-    ranked = picked.withColumn("rank", rank)
-    order = Window.orderBy("rank", F.lower("file_name"), "file_name")
-    return ranked.withColumn("file_order", F.row_number().over(order)).select("path", "file_name", "rank", "file_order")
+    ranked = picked.withColumn("rank", rank).withColumn("_lower", lower)
+    numbered = number_rows(ranked, ["rank", "_lower", "file_name", "path"], "file_order")
+    return numbered.select("path", "file_name", "rank", F.col("file_order").cast("int").alias("file_order"))
 
 
 def split_cells(record: Column) -> Column:

@@ -7,14 +7,13 @@ are one message.  Arrival order is ascending (timestamp, partition, offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import LOG_SCHEMA
-from starloom.session import checkpoint_root
+from starloom.operators.common import number_rows
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
 def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
@@ -93,35 +92,6 @@ def redelivered_messages(log: DataFrame) -> DataFrame:
     )
 
 
-def arrival_ranks(messages: DataFrame, spark: SparkSession, partitions: int | None = None) -> DataFrame:
-    """Number distinct messages 1, 2, 3, ... by ascending (timestamp, partition, offset).
-
-    The messages are range-partitioned on the arrival position, so every task
-    holds one contiguous slice of the order and no slice depends on a hot key
-    (positions are unique).  Each row's number within its slice comes from
-    ``monotonically_increasing_id`` after a sort inside the slice; the slice
-    sizes, one row per task, give the start of each slice.  The numbered slices
-    are checkpointed first so that a recomputed task cannot shift them.
-    """
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["timestamp", "partition", "offset"]
-    sliced = (
-        messages.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    slice_id = F.shiftright(F.col("_mid"), _LOCAL_BITS)
-    sizes = sliced.groupBy(slice_id.alias("_slice")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per task: a bounded table, numbered on one partition and broadcast.
-    starts = sizes.select(
-        "_slice",
-        (F.sum("_n").over(Window.orderBy("_slice")) - F.col("_n")).alias("_start"),
-    )
-    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    return (
-        sliced.join(F.broadcast(starts), slice_id == F.col("_slice"))
-        .withColumn("arrival_rank", F.col("_start") + local + 1)
-        .drop("_mid", "_slice", "_start")
-    )
+def arrival_ranks(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Number distinct messages 1, 2, 3, ... by ascending (timestamp, partition, offset)."""
+    return number_rows(messages, ["timestamp", "partition", "offset"], "arrival_rank", partitions)
