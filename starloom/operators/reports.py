@@ -180,3 +180,26 @@ def daily_sales_summary(facts: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0))).cast("bigint").alias("units_returned"),
         F.sum("total_price").cast(T.DecimalType(22, 2)).alias("revenue"),
     )
+
+
+def late_sale_report(events: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per sale month: facts, facts that arrived more than ``late_days`` after their sale date,
+    the largest lag in days, and the revenue of the late facts.
+
+    Late sales decide how far back a reload or a dimension history must reach.
+    Copies of a message count once; facts without a valid sale date fall under
+    a null month.
+    """
+    from starloom.functions.dates import parse_month_first
+    per_message = events.select(
+        *MESSAGE_KEY, parse_month_first("sale_date").alias("_sale"), F.to_date("timestamp").alias("_arrived"),
+        "sale_total_price",
+    ).dropDuplicates(MESSAGE_KEY)
+    lag = F.datediff("_arrived", "_sale")
+    late = lag > F.lit(late_days)
+    return per_message.groupBy(F.trunc("_sale", "month").alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.count_if(late).alias("late_facts"),
+        F.max(lag).alias("max_lag_days"),
+        F.sum(F.when(late, F.col("sale_total_price"))).cast(T.DecimalType(22, 2)).alias("late_revenue"),
+    )

@@ -244,6 +244,13 @@ DAILY_SALES_SUMMARY = _with(f"""SELECT {_SALE_DATE} AS sale_date, count(*) AS fa
   CAST(sum(sale_total_price) AS DECIMAL(22,2)) AS revenue
 FROM events GROUP BY 1""")
 
+LATE_SALE_REPORT = _with(f"""SELECT CAST(date_trunc('month', s) AS DATE) AS sale_month, count(*) AS facts,
+  count(*) FILTER (WHERE datediff('day', s, a) > 30) AS late_facts,
+  CAST(max(datediff('day', s, a)) AS INTEGER) AS max_lag_days,
+  CAST(sum(sale_total_price) FILTER (WHERE datediff('day', s, a) > 30) AS DECIMAL(22,2)) AS late_revenue
+FROM (SELECT {_SALE_DATE} AS s, CAST(timezone('UTC', "timestamp") AS DATE) AS a, sale_total_price FROM events)
+GROUP BY 1""")
+
 CSV_FILE_SELECTION = r"""SELECT path, file_name, rank, CAST(row_number() OVER (ORDER BY rank, lower(file_name), file_name) AS INTEGER) AS file_order
 FROM (
   SELECT path, file_name,
@@ -286,6 +293,7 @@ def all_sql() -> dict[str, str]:
         "compact_dimension_changes": _with(_dimension_sql(DIMENSIONS[0], with_position=True)),
         "csv_file_selection": CSV_FILE_SELECTION,
         "daily_sales_summary": DAILY_SALES_SUMMARY,
+        "late_sale_report": LATE_SALE_REPORT,
     }
     out.update(DIMENSION_SQL)
     return out

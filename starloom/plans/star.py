@@ -99,3 +99,8 @@ def approx_dimension_cardinality(spark: SparkSession, tables_dir: str) -> DataFr
 def daily_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sale date: facts, units sold and returned, and revenue, from the fact table."""
     return reports.daily_sales_summary(fact_rows(sale_events(spark, tables_dir)))
+
+
+def late_sale_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale month: facts, facts that arrived more than 30 days late, the largest lag and late revenue."""
+    return reports.late_sale_report(sale_events(spark, tables_dir))
