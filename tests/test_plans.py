@@ -30,3 +30,9 @@ def test_arrival_ranks_are_dense_and_ordered(spark, sf001):
     assert ranks == list(range(1, len(rows) + 1))
     ordered = sorted(rows, key=lambda r: (r.timestamp, r.partition, r.offset))
     assert [r.arrival_rank for r in ordered] == ranks
+
+
+def test_core_queries_never_gather_data_into_one_partition(spark, sf001):
+    for df in (star.dim_customer(spark, sf001), star.fact_sales(spark, sf001), star.latest_by_key(spark, sf001),
+               messages.json_decode_messages(spark, sf001), star.constraint_rejects(spark, sf001)):
+        assert "SinglePartition" not in _plan(df)

@@ -2,6 +2,7 @@
 
 import brute
 from helpers import message, sale, write_log
+from pyspark.sql import functions as F
 
 from starloom.model import DIMENSIONS
 from starloom.plans import messages, star
@@ -90,3 +91,16 @@ def test_reports_hold_their_invariants(spark, sf001):
     summary = {(r.table_name, r.reason): r.rejected for r in star.reject_summary(spark, sf001).collect()}
     malformed = sum(r.malformed for r in rec)
     assert sum(v for (t, reason), v in summary.items() if t == "fact_sales") == malformed
+
+
+def test_fact_totals_are_preserved_and_every_fact_id_is_accounted_for(spark, sf001):
+    facts = star.fact_sales(spark, sf001)
+    total = facts.agg(F.sum("total_price")).first()[0]
+    assert total == sum(r.total_price for r in star.fact_event_reconcile(spark, sf001).collect() if r.total_price)
+    orphans = {(r.key_column, r.key_value) for r in star.orphan_fact_keys(spark, sf001).collect()}
+    dims = {"customer_id": star.dim_customer, "product_id": star.dim_product, "seller_id": star.dim_seller}
+    for col, build in dims.items():
+        keys = {r[0] for r in build(spark, sf001).collect()}
+        ids = {r[0] for r in facts.select(col).where(F.col(col).isNotNull()).distinct().collect()}
+        assert all(i in keys or (col, i) in orphans for i in ids), col
+        assert not any((col, k) in orphans for k in keys), col
