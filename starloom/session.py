@@ -46,9 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     gets a fresh temporary folder, set as its checkpoint folder, because there
     the driver and all executors share one machine.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -56,10 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; set it to a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="starloom-checkpoints-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    # The setting cannot change in a running session; the context's folder can.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

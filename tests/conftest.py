@@ -10,13 +10,14 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 @pytest.fixture(scope="session")
 def spark():
-    from starloom.session import builder
+    from starloom.session import builder, checkpoint_root
     scratch = tempfile.mkdtemp(prefix="starloom-tests-")
     session = (builder("local[4]", shuffle_partitions=4)
-               .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # Keeps a checkpoint folder the session already names; sets a temporary one otherwise.
+    checkpoint_root(session)
     yield session
     session.stop()
 
