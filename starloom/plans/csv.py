@@ -32,16 +32,22 @@ def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/landing_files.parquet")
 
 
-def _parsed(spark: SparkSession, tables_dir: str, folder: str = DROP_FOLDER):
-    files = landing_files(spark, tables_dir)
+def _parsed_files(files: DataFrame, folder: str = DROP_FOLDER):
     exports = landing.select_exports(files, folder)
     return exports, landing.parse_files(exports, files)
 
 
+def _parsed(spark: SparkSession, tables_dir: str, folder: str = DROP_FOLDER):
+    return _parsed_files(landing_files(spark, tables_dir), folder)
+
+
+def _typed_files(files: DataFrame, folder: str = DROP_FOLDER) -> tuple[DataFrame, DataFrame]:
+    exports, parsed = _parsed_files(files, folder)
+    return exports, publish.typed_records(publish.clean_records(landing.csv_records(parsed)))
+
+
 def _typed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    exports, parsed = _parsed(spark, tables_dir)
-    records = landing.csv_records(parsed)
-    return exports, publish.typed_records(publish.clean_records(records))
+    return _typed_files(landing_files(spark, tables_dir))
 
 
 def csv_file_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +98,13 @@ def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_run(spark: SparkSession, tables_dir: str, log_root: str, quarantine: bool = True,
                 topic: str = TOPIC) -> tuple[str, str]:
-    """Publish the drop folder as a new run of the log below ``log_root``.
+    """Publish the landing table of ``tables_dir`` as a new run of the log below ``log_root``."""
+    return publish_files(spark, landing_files(spark, tables_dir), log_root, DROP_FOLDER, quarantine, topic)
+
+
+def publish_files(spark: SparkSession, files: DataFrame, log_root: str, folder: str = DROP_FOLDER,
+                  quarantine: bool = True, topic: str = TOPIC) -> tuple[str, str]:
+    """Publish the exports among ``files`` (one row per file) as a new run of the log below ``log_root``.
 
     Runs are numbered ``run=0, 1, 2, ...``; readers take the newest run, so a
     run replaces what an earlier one published, as a recreated topic does,
@@ -100,7 +112,7 @@ def publish_run(spark: SparkSession, tables_dir: str, log_root: str, quarantine:
     messages and of the withheld cells.  Without ``quarantine`` a single bad
     number fails the run before anything is written.
     """
-    _, typed = _typed(spark, tables_dir)
+    _, typed = _typed_files(files, folder)
     runs = fs.partition_values(spark, log_root, "run")
     run_dir = f"{log_root.rstrip('/')}/run={(runs[-1] + 1) if runs else 0}"
     log_dir, rejects_dir = f"{run_dir}/log", f"{run_dir}/rejects"

@@ -31,3 +31,9 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
             except ValueError:
                 continue
     return sorted(out)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the file system writes it in listings, e.g. ``file:/data/drop``."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toString())
