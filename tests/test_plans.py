@@ -36,3 +36,21 @@ def test_core_queries_never_gather_data_into_one_partition(spark, sf001):
     for df in (star.dim_customer(spark, sf001), star.fact_sales(spark, sf001), star.latest_by_key(spark, sf001),
                messages.json_decode_messages(spark, sf001), star.constraint_rejects(spark, sf001)):
         assert "SinglePartition" not in _plan(df)
+
+
+def test_dimensions_read_only_their_columns_from_the_landed_table(spark, sf001):
+    from starloom.model import DIM_STORE
+    from starloom.operators.events import accepted
+    from starloom.operators.loading import land_batch
+    from starloom.operators.star import dimension_rows
+    from starloom.plans import load
+    store = load.new_star(spark, "test-pruning")
+    landed = land_batch(store, load.read_sales_log(spark, sf001), 0)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = _plan(dimension_rows(accepted(landed), DIM_STORE, keep_position=True))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    schema = next(line for line in plan.split("\n") if "ReadSchema" in line)
+    read = schema[schema.index("ReadSchema"):]
+    assert "store_location" in read and "product_description" not in read and "customer_email" not in read
