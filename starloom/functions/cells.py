@@ -39,23 +39,41 @@ def is_number(text: ColumnOrName) -> Column:
     return _col(text).rlike(NUMBER)
 
 
+# Exponents beyond this size are settled without a cast: the value is zero or
+# far outside every column's range (the cast itself fails on such exponents).
+_MAX_EXPONENT = 400
+
+
 def _plain(text: Column) -> Column:
     return F.regexp_replace(text, "_", "")
 
 
+def _exact(text: Column, dtype: str) -> Column:
+    """The number text as ``dtype``, rounding half away from zero; null when it does not fit."""
+    plain = _plain(text)
+    exponent = F.regexp_extract(plain, r"[eE]([+-]?[0-9]+)$", 1)
+    exp_value = exponent.try_cast("int")
+    negative = exponent.startswith("-")
+    zero = plain.rlike(r"^[+-]?0*\.?0*(?:[eE].*)?$")
+    tiny = negative & (exp_value.isNull() | (exp_value < -_MAX_EXPONENT))
+    huge = (exponent != "") & ~negative & (exp_value.isNull() | (exp_value > _MAX_EXPONENT))
+    return (F.when(zero | tiny, F.lit(0).cast(dtype))
+            .when(huge, F.lit(None).cast(dtype))
+            .otherwise(plain.try_cast(dtype)))
+
+
 def to_int(text: ColumnOrName) -> Column:
     """A cleaned number truncated toward zero as INT; null for null, bad text or overflow."""
     text = _col(text)
     # DECIMAL(38,18) holds every value whose truncation can fit an INT, so the
     # decimal-to-int cast does the truncation and the range check.
-    exact = _plain(text).try_cast("decimal(38,18)")
-    return F.when(is_number(text), exact.try_cast("int"))
+    return F.when(is_number(text), _exact(text, "decimal(38,18)").try_cast("int"))
 
 
 def to_decimal(text: ColumnOrName, precision: int, scale: int) -> Column:
     """A cleaned number rounded half away from zero to ``scale``; null for bad text or overflow."""
     text = _col(text)
-    return F.when(is_number(text), _plain(text).try_cast(f"decimal({precision},{scale})"))
+    return F.when(is_number(text), _exact(text, f"decimal({precision},{scale})"))
 
 
 def failure(text: ColumnOrName, typed: ColumnOrName) -> Column:

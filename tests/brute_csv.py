@@ -64,10 +64,10 @@ def to_int(text):
         return None, None
     if not NUMBER.match(text):
         return None, "not a number"
-    v = int(Decimal(text.replace("_", "")))
-    if not -(2 ** 31) <= v < 2 ** 31:
+    d = Decimal(text.replace("_", ""))
+    if not -(2 ** 31) - 1 < d < 2 ** 31:
         return None, "out of range"
-    return v, None
+    return int(d), None
 
 
 def to_decimal(text, precision, scale):
