@@ -29,7 +29,7 @@ def with_text_columns(df: DataFrame, text: str, added: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for part in slices(batches, text):
-            values = [pa.array(v, t) for v, t in zip(compute(part.column(text)), types, strict=True)]
+            values = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(compute(part.column(text)), types, strict=True)]
             yield pa.RecordBatch.from_arrays([*part.columns, *values], names=[*part.schema.names, *new.names])
 
     return kept.mapInArrow(run, schema)
