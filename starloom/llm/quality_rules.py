@@ -200,17 +200,18 @@ def fit_decision_list(sample: pd.DataFrame, bad: np.ndarray, min_precision: floa
     return rules
 
 
-def learn_rules(statistics: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> list[Rule]:
-    """The decision list for ``labels.quality = 0``, from at most ``sample_size`` labelled rows.
+def learn_rules(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> list[Rule]:
+    """The decision list for ``labels.quality = 0``, from at most ``sample_size`` labelled documents.
 
-    The sample is picked by a hash of ``doc_id`` before the statistics are
-    joined to it.  Rows with a null id or label teach nothing; a document with
-    both labels counts as good.  No labels or one kind only give an empty list.
+    The sample is picked by a hash of ``doc_id`` from the labels alone.  It is small
+    enough to go to every task, so no other document's text moves or is counted.  Rows with a null
+    id or label teach nothing; a document with both labels counts as good.  No
+    labels or one kind only give an empty list.
     """
     known = (labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.max("quality").alias("_quality"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
-    rows = statistics.select("doc_id", *STATISTICS).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *STATISTICS)
-    rows = rows.limit(sample_size).toPandas()
+    rows = text_statistics(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")).drop("text")
+    rows = rows.orderBy(F.xxhash64("doc_id"), *STATISTICS).limit(sample_size).toPandas()
     for name, (over, under) in FEATURES.items():
         rows[name] = rows[over] / rows[under].clip(lower=1)
     return fit_decision_list(rows, (rows["_quality"] == 0).to_numpy())
@@ -235,9 +236,7 @@ def base_failed() -> Column:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's statistics and whether it is kept: by the two fixed limits, then by the learned rules."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    # Only labelled documents are counted for learning; the semi join keeps the others out of the first pass.
-    rules = learn_rules(text_statistics(docs.join(labels.select("doc_id"), "doc_id", "left_semi")), labels)
+    rules = learn_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return (text_statistics(docs).drop("text")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     base_failed().alias("base_failed"), (~base_failed() & keep_by_rules(rules)).alias("kept")))
