@@ -40,14 +40,14 @@ def learn(docs: DataFrame, texts_per_language: int = 200, chars_per_text: int =
 
     The sample is bounded: per language the first ``chars_per_text`` characters
     of ``texts_per_language`` texts, picked by a hash of ``doc_id``.  The texts
-    are picked on narrow rows first, so only the chosen ones are read whole.
+    are picked on narrow rows first; those few ids go to every task, and no other text moves.
     Rows with a null in any of the three columns teach nothing.
     """
     known = docs.select("doc_id", "text", "lang").dropna()
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = (known.select("doc_id", "lang").withColumn("_n", F.row_number().over(order))
               .where(F.col("_n") <= texts_per_language).select("doc_id").distinct())
-    rows = (known.join(picked, "doc_id", "left_semi")
+    rows = (known.join(F.broadcast(picked), "doc_id", "left_semi")
             .select("lang", "doc_id", F.substring("text", 1, chars_per_text).alias("text"))
             .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= texts_per_language)
             .orderBy("lang", "_n").toPandas())
