@@ -177,7 +177,7 @@ def daily_sales_summary(facts: DataFrame) -> DataFrame:
     return facts.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("facts"),
         F.sum(F.when(F.col("quantity") > 0, F.col("quantity")).otherwise(F.lit(0))).cast("bigint").alias("units_sold"),
-        F.sum(F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0))).cast("bigint").alias("units_returned"),
+        F.sum(F.when(F.col("quantity") < 0, -F.col("quantity").cast("bigint")).otherwise(F.lit(0))).cast("bigint").alias("units_returned"),
         F.sum("total_price").cast(T.DecimalType(22, 2)).alias("revenue"),
     )
 
