@@ -86,10 +86,12 @@ def letter_pairs(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(_CLASSES ** 2)), pa.array(counts)], names=["pair", "n"])
 
     found = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table = np.ones(_CLASSES ** 2)
-    table[found["pair"]] += found["n"]
+    table = np.zeros(_CLASSES ** 2)
+    table[found["pair"]] = found["n"]
     table = table.reshape(_CLASSES, _CLASSES)
-    return np.log(table / table.sum(axis=1, keepdims=True))
+    alone = (table.sum(axis=0) + 1) / (table.sum() + _CLASSES)
+    # One pseudo-count per row, spread as the characters are: a pair that was never seen is as rare as its second character.
+    return np.log((table + alone) / (table.sum(axis=1, keepdims=True) + 1))
 
 
 def _evidence(token: str, alphabet: str, pairs: np.ndarray) -> float:
