@@ -60,7 +60,7 @@ def parse_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
     subtree: a paragraph that recurs there is still part of the article.
     """
     blocks: list[tuple[str, bool]] = []
-    subtrees: list[tuple[int, int, int]] = []
+    subtrees: list[tuple[int, int, int, bool]] = []
     stack = [_Element("", 0, False, False)]
     pending: list[str] = []
 
@@ -79,7 +79,7 @@ def parse_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
             h = xxhash.xxh3_64_intdigest("\0".join(done.parts)) - (1 << 63)
             stack[-1].parts.append(str(h))
             if not (done.article and done.tag in _PROSE) and done.tag not in _ARTICLE_TAGS:
-                subtrees.append((h, done.first, len(blocks)))
+                subtrees.append((h, done.first, len(blocks), done.article))
 
     at = 0
     for m in _TOKEN.finditer(html):
@@ -116,11 +116,11 @@ def parse_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
     end_block()
 
     if not any(article for _, article in blocks):
-        return [text for text, _ in blocks], subtrees
+        return [text for text, _ in blocks], [(h, a, b) for h, a, b, _ in subtrees]
     place = [0]
     for _, article in blocks:
         place.append(place[-1] + article)
-    kept = [(h, place[a], place[b]) for h, a, b in subtrees if place[b] > place[a]]
+    kept = [(h, place[a], place[b]) for h, a, b, inside in subtrees if inside and place[b] > place[a]]
     return [text for text, article in blocks if article], kept
 
 
@@ -158,7 +158,10 @@ def main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     cuts = (nodes.join(template, ["_host", "h"]).groupBy("_row")
             .agg(F.collect_set(F.struct("a", "b")).alias("_cuts")))
     kept = F.filter("_blocks", lambda _, i: ~F.exists(F.coalesce("_cuts", F.array()), lambda c: (c["a"] <= i) & (i < c["b"])))
-    return (parsed.join(cuts, "_row", "left").withColumn("main_text", F.array_join(kept, "\n\n"))
+    # Pages without a subtree that could go, such as plain articles, need no join.
+    settled = parsed.where(F.size("_nodes") == 0).withColumn("_cuts", F.lit(None).cast(cuts.schema["_cuts"].dataType))
+    return (parsed.where(F.size("_nodes") > 0).join(cuts, "_row", "left").unionByName(settled)
+            .withColumn("main_text", F.array_join(kept, "\n\n"))
             .drop("_row", "_host", "_page", "_blocks", "_nodes", "_cuts"))
 
 

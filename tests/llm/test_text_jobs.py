@@ -118,7 +118,7 @@ def test_random_strings_count_as_secrets_and_words_do_not(spark):
     key = "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=48))
     rows = [(1, f"{prose(200, 1)} {key} end"), (2, f"{prose(50, 2)} password: hunter22 end"), (3, f"{prose(90, 3)} {''.join(WORDS[:5])}"), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
-    pairs = secret_scan.letter_pairs(docs)
+    pairs = secret_scan.letter_pairs(docs.where("doc_id != 1"))  # so few texts would learn the key itself
     found = secret_scan.find_secrets(docs, pairs, secret_scan.evidence_needed(docs, pairs, false_share=0.05))
     kinds = {r.doc_id: [s.kind for s in r.secrets] for r in found.collect()}
     assert kinds == {1: ["random"], 2: ["assign"], 3: [], 4: []}
