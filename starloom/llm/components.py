@@ -12,7 +12,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` written to the shared working folder and read back, which cuts the lineage."""
     place = new_work_dir(rows.sparkSession, purpose)
     rows.write.parquet(place)
-    return rows.sparkSession.read.parquet(place)
+    return rows.sparkSession.read.schema(rows.schema).parquet(place)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -71,6 +71,17 @@ def test_near_duplicates_share_a_class(docs):
     assert collected(kept.where("doc_id is not null"), "doc_id") == [(i,) for i in sorted((0, 3, 4, 5, 6, 7, 8, 9, 10), key=lambda x: repr((x,)))]
 
 
+def test_large_groups_are_joined_and_texts_with_a_common_part_are_not(spark):
+    base, shared = prose(200, 50).split(), prose(100, 51)
+    rows = []
+    for i in range(60):  # copies with one word changed each: any two share nine of ten shingles
+        copy = list(base)
+        copy[3 * i] = f"changed{i}"
+        rows += [(i, " ".join(copy)), (100 + i, shared + " " + prose(100, 100 + i))]
+    found = near_duplicates.with_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: 0 if i < 100 else i for i, _ in rows}
+
+
 def test_removed_bytes_equal_brute_force(docs):
     length = 400
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
