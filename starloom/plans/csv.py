@@ -128,10 +128,10 @@ def publish_files(spark: SparkSession, files: DataFrame, log_root: str, folder:
 
 
 def read_published_log(spark: SparkSession, log_root: str) -> DataFrame:
-    """The messages of the newest publish run below ``log_root``."""
-    runs = fs.partition_values(spark, log_root, "run")
+    """The messages of the newest finished publish run below ``log_root``."""
+    runs = fs.partition_values(spark, log_root, "run", finished=("log", "rejects"))
     if not runs:
-        raise FileNotFoundError(f"no publish run below {log_root}")
+        raise FileNotFoundError(f"no finished publish run below {log_root}")
     return read_log(spark, f"{log_root.rstrip('/')}/run={runs[-1]}/log")
 
 

@@ -16,8 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
-    """Integer values of ``column=<n>`` sub-folders of ``path``; empty when it does not exist."""
+def partition_values(spark: SparkSession, path: str, column: str, finished: tuple[str, ...] = ()) -> list[int]:
+    """Integer values of ``column=<n>`` sub-folders of ``path``; empty when it does not exist.
+
+    With ``finished`` only those count in which each of these folders (``"."`` for the sub-folder itself) holds
+    the ``_SUCCESS`` file that Spark writes last, so a write that died half-way is not seen.
+    """
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -25,7 +29,8 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
     prefix = f"{column}="
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
+        done = (exists(spark, f"{status.getPath()}/{part}/_SUCCESS") for part in finished)
+        if status.isDirectory() and name.startswith(prefix) and all(done):
             try:
                 out.append(int(name[len(prefix):]))
             except ValueError:

@@ -3,7 +3,7 @@
 Layout below the store's root::
 
     generation=G/<dimension>/changes/batch_id=N/     latest row per key of batch N, with its position
-    generation=G/<dimension>/compacted/through=M/    one folded set of all changes up to batch M
+    generation=G/<dimension>/compacted/through=M/try=K/    one folded set of all changes up to batch M
     generation=G/fact_sales/batch_id=N/              the facts of batch N, with their message key
     generation=G/landed/batch_id=N/                  decoded rows of batch N; malformed ones keep value and reason
     generation=G/rejects/batch_id=N/                 constraint violations per dimension
@@ -11,6 +11,7 @@ Layout below the store's root::
 * Reading a dimension folds the newest compacted set and the later change sets
   with the same latest-row rule, so the result does not depend on how the log
   was split into batches.
+* Only a finished compaction is read.  One that died half-way is written again as the next ``try``.
 * Every batch writes its own ``batch_id`` partition with dynamic partition
   overwrite: a batch written again after a failure replaces its earlier write.
 * Facts keep their message key; a read keeps one fact per message, so copies
@@ -143,7 +144,7 @@ class StarStore:
         self.generation = (gens[-1] + 1) if gens else 0
         empty = self.spark.createDataFrame
         for dim in DIMENSIONS:
-            empty([], change_set_schema(dim)).write.mode("errorifexists").parquet(f"{self._compacted(dim)}/through=-1")
+            empty([], change_set_schema(dim)).write.mode("errorifexists").parquet(f"{self._compacted(dim)}/through=-1/try=0")
         empty([], fact_store_schema()).write.mode("errorifexists").parquet(f"{self._table('fact_sales')}/batch_id=-1")
 
     # -- reading -------------------------------------------------------------
@@ -153,18 +154,24 @@ class StarStore:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).option("basePath", path).parquet(path)
 
-    def compacted_through(self, dim: Dimension) -> int | None:
-        done = fs.partition_values(self.spark, self._compacted(dim), "through")
-        return done[-1] if done else None
+    def newest_compaction(self, dim: Dimension) -> tuple[int, str] | None:
+        """The last batch in the newest finished compaction of ``dim``, and its folder."""
+        for through in reversed(fs.partition_values(self.spark, self._compacted(dim), "through")):
+            place = f"{self._compacted(dim)}/through={through}"
+            tries = fs.partition_values(self.spark, place, "try", finished=(".",))
+            if tries:
+                return through, f"{place}/try={tries[-1]}"
+        return None
 
     def read_change_sets(self, dim: Dimension) -> DataFrame:
         """The newest compacted set and the change sets after it, positions included."""
         schema = change_set_schema(dim)
-        through = self.compacted_through(dim)
+        compacted = self.newest_compaction(dim)
         changes = self._read(self._changes(dim), schema, "batch_id").withColumn("_priority", F.lit(0))
-        if through is None:
+        if compacted is None:
             return changes.drop("batch_id")
-        base = (self.spark.read.schema(schema).parquet(f"{self._compacted(dim)}/through={through}")
+        through, place = compacted
+        base = (self.spark.read.schema(schema).parquet(place)
                 .withColumn("_priority", F.lit(1)))
         return base.unionByName(changes.where(F.col("batch_id") > through).drop("batch_id"))
 
@@ -178,7 +185,7 @@ class StarStore:
         applied_partition and applied_offset.  They become the compacted base of the
         current generation, so later events replace a row only when strictly later."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in change_set_schema(dim).fields]
-        rows.select(*cols).write.mode("errorifexists").parquet(f"{self._compacted(dim)}/through=-1")
+        rows.select(*cols).write.mode("errorifexists").parquet(f"{self._compacted(dim)}/through=-1/try=0")
 
     def read_dimension(self, dim: Dimension) -> DataFrame:
         """The current row per key, without its position."""
@@ -231,11 +238,13 @@ class StarStore:
         """Fold all change sets of ``dim`` into one set; later change sets read on top of it."""
         batches = fs.partition_values(self.spark, self._changes(dim), "batch_id")
         through = max(batches) if batches else -1
-        current = self.compacted_through(dim)
-        if current is not None and current >= through:
-            return self.spark.read.schema(change_set_schema(dim)).parquet(f"{self._compacted(dim)}/through={current}")
+        current = self.newest_compaction(dim)
+        if current is not None and current[0] >= through:
+            return self.spark.read.schema(change_set_schema(dim)).parquet(current[1])
         folded = self.read_dimension_with_position(dim).select(*change_set_schema(dim).fieldNames())
-        target = f"{self._compacted(dim)}/through={through}"
+        place = f"{self._compacted(dim)}/through={through}"
+        tries = fs.partition_values(self.spark, place, "try")
+        target = f"{place}/try={tries[-1] + 1 if tries else 0}"
         folded.write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(change_set_schema(dim)).parquet(target)
 

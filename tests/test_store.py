@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from starloom.model import DIM_CUSTOMER
 from starloom.operators.star import dimension_rows
-from starloom.plans import load, star, stream
+from starloom.plans import csv, load, star, stream
 from starloom.plans.star import sale_events
+from starloom.session import new_work_dir
+from starloom.sinks import fs
 
 
 def _rows(df):
@@ -64,3 +66,26 @@ def test_snapshot_row_survives_a_tie_and_loses_to_a_later_event(spark, tmp_table
     assert merged[1].customer_email == "stored"
     assert merged[2].customer_email == "later event" and merged[2].applied_offset == 6
     assert merged[3].customer_email == "untouched"
+
+
+def test_a_half_written_compaction_is_not_read_and_can_be_repeated(spark, sf001):
+    store = load.new_star(spark, "test-half-compaction")
+    stream.write_dimension_change_sets(store, sale_events(spark, sf001), DIM_CUSTOMER, interval_ms=3 * 24 * 3600 * 1000)
+    before = _rows(store.read_dimension(DIM_CUSTOMER))
+    last = max(fs.partition_values(spark, f"{store.root}/generation={store.generation}/dim_customer/changes", "batch_id"))
+    half = f"{store.root}/generation={store.generation}/dim_customer/compacted/through={last}/try=0/_temporary"
+    files, place = fs._fs(spark, half)
+    files.mkdirs(place)
+    assert _rows(store.read_dimension(DIM_CUSTOMER)) == before
+    assert store.compact(DIM_CUSTOMER).count() == len(before)
+    assert store.newest_compaction(DIM_CUSTOMER)[1].endswith(f"through={last}/try=1")
+    assert _rows(store.read_dimension(DIM_CUSTOMER)) == before
+
+
+def test_a_half_written_publish_run_is_not_the_topic(spark, sf001):
+    root = new_work_dir(spark, "test-half-run")
+    csv.publish_run(spark, sf001, root)
+    published = csv.read_published_log(spark, root).count()
+    files, place = fs._fs(spark, f"{root}/run=1/log/_temporary")
+    files.mkdirs(place)
+    assert published and csv.read_published_log(spark, root).count() == published
