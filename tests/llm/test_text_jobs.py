@@ -82,6 +82,22 @@ def test_large_groups_are_joined_and_texts_with_a_common_part_are_not(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: 0 if i < 100 else i for i, _ in rows}
 
 
+def test_only_common_shingles_leave_spark(spark, monkeypatch):
+    phrase = prose(9, 60)
+    rows = [(f"{prose(150, 1000 + i)} {phrase if i % 5 == 0 else ''}",) for i in range(300)]
+    collected_rows, plain = [], type(spark.range(1)).toPandas
+
+    def counted(self):
+        found = plain(self)
+        collected_rows.append(len(found))
+        return found
+
+    monkeypatch.setattr(type(spark.range(1)), "toPandas", counted)
+    common, other = near_duplicates.common_shingles(spark.createDataFrame(rows, "text string").repartition(30))
+    assert len(common) == 5 and other == 1  # the five shingles of the phrase
+    assert max(collected_rows) < 300  # of 45,000 different ones
+
+
 def test_removed_bytes_equal_brute_force(docs):
     length = 400
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
