@@ -1,4 +1,4 @@
-"""SentencePiece encoding by best path, with giant documents encoded in parallel chunks.
+"""SentencePiece encoding, with giant documents encoded in parallel chunks.
 
 A text is cut into the vocabulary pieces of the highest total score.  That is a
 shortest-path problem, so a chunk of a document can be summed up without knowing what
@@ -10,6 +10,11 @@ boundary, and then every chunk is encoded on its own.
 
 Pieces never hold a space after another character, so a path always passes the
 start of a word.  Most of a chunk therefore needs one pass, whatever the entry.
+
+A merge-based (BPE) model has no total score: its merges settle the pieces.  There the
+only steps of a path are the pieces that the merges give, and all are equally good.  Merges never cross two
+characters that no piece holds side by side, so a chunk sees its text from the last such place before it to
+the first one after it, and finds the pieces at its borders as they are in the whole text.
 """
 
 from __future__ import annotations
@@ -42,7 +47,10 @@ _UNITS = re.compile(f" *[^ \n{SPACE}]+| +|\n|{SPACE}")
 
 @dataclass
 class Vocabulary:
-    """Pieces with id and score, the ids of the 256 single bytes, and the library's encoder with the same scores."""
+    """Pieces with id and score, the ids of the 256 single bytes, and the library's encoder for the same model.
+
+    ``neighbours`` are the pairs of characters inside the pieces of a merge-based model; other models have None.
+    """
 
     ids: dict[str, int]
     scores: dict[str, float]
@@ -51,21 +59,14 @@ class Vocabulary:
     unknown: float
     by_id: np.ndarray
     processor: sentencepiece.SentencePieceProcessor
+    neighbours: frozenset[str] | None
+    sizes: np.ndarray
 
-    def path(self, text: str) -> tuple[float, list[str]]:
-        """The pieces of the best path over ``text``, written with spaces, and their total score."""
-        best, back = self._forward(text, len(text))
-        pieces, at = [], len(text)
-        while at:
-            pieces.append(text[back[at]:at])
-            at = back[at]
-        return best[-1], pieces[::-1]
-
-    def _forward(self, text: str, last_start: int) -> tuple[list[float], list[int]]:
-        """Best score and last piece's start for each end; no piece begins at ``last_start`` or later."""
+    def _forward(self, text: str, last_start: int) -> list[float]:
+        """Best score for each end; no piece begins at ``last_start`` or later."""
         scores, longest, unknown = self.scores, self.longest, self.unknown
         n = len(text)
-        best, back = [-math.inf] * (n + 1), [0] * (n + 1)
+        best = [-math.inf] * (n + 1)
         best[0] = 0.0
         for i in range(min(n, last_start)):
             so_far = best[i]
@@ -77,28 +78,37 @@ class Vocabulary:
                     if j > i + 1:
                         continue
                     score = unknown
-                if so_far + score > best[j]:
-                    best[j], back[j] = so_far + score, i
-        return best, back
+                best[j] = max(best[j], so_far + score)
+        return best
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``, whose own first space is written out.
 
-        The library puts a space before what it gets and takes the character
-        that stands for a space as one, so it gets the text after the first
-        space; all else, a text with that character included, is done here.
+        The library takes the character that stands for a space as one, so that character is written as its bytes here.
         """
-        cut = text.find(" ") if SPACE not in text else -1
-        by_hand, rest = (text, "") if cut < 0 else (text[:cut], text[cut + 1:])
+        if SPACE not in text:
+            return self.processor.encode(text)
         ids: list[int] = []
-        for unit in _UNITS.findall(by_hand):
-            for piece in self.path(unit)[1]:
-                known = self.ids.get(piece)
-                ids.extend([known] if known is not None else [self.bytes[b] for b in piece.encode()])
-        if cut >= 0:
-            ids.extend(self.processor.encode(rest) if rest else [self.ids[" "]])
+        for i, part in enumerate(text.split(SPACE)):
+            if i:
+                ids.extend(self.bytes[b] for b in SPACE.encode())
+            ids.extend(self.processor.encode(part))
         return ids
 
+    def next_cut(self, text: str, at: int, step: int = 1) -> int:
+        """The nearest place from ``at`` on, or before it with a ``step`` of -1, that no merge crosses."""
+        while 0 < at < len(text) and text[at - 1:at + 1] in self.neighbours:
+            at += step
+        return at
+
+    def merged(self, text: str, before: int, size: int) -> np.ndarray:
+        """As ``transfer``, for a merge-based model; the chunk has ``before`` characters of ``text`` before it."""
+        ends = np.concatenate([[0], np.cumsum(self.sizes[self.encode(text)])]) - before
+        matrix = np.full((self.longest, self.longest), -np.inf)
+        enter = ends[(ends >= 0) & (ends < min(self.longest, size + 1))]
+        matrix[enter, ends[np.searchsorted(ends, size)] - size] = 0.0
+        return matrix
+
     def transfer(self, text: str, size: int) -> np.ndarray:
         """The matrix of a chunk: ``text`` holds its ``size`` characters and what a crossing piece may take after them."""
         n = self.longest
@@ -114,12 +124,12 @@ class Vocabulary:
         leave = np.full(n, -np.inf)
         self._leave(text, last, size, leave)
         for i in range(n):
-            matrix[i] = self._forward(text[i:first], first)[0][-1] + middle + leave
+            matrix[i] = self._forward(text[i:first], first)[-1] + middle + leave
         return matrix
 
     def _leave(self, text: str, start: int, size: int, row: np.ndarray) -> None:
         tail = text[start:size + self.longest - 1]
-        best, _ = self._forward(tail, size - start)
+        best = self._forward(tail, size - start)
         found = best[size - start:]
         row[:len(found)] = found
 
@@ -127,19 +137,14 @@ class Vocabulary:
 def load_vocabulary(model: bytes) -> Vocabulary:
     """The vocabulary of a serialized SentencePiece model with byte fallback.
 
-    A merge-based (BPE) model scores a piece by minus its rank.  By Zipf's law
-    the log frequency falls with the log of the rank, so those scores become
-    ``-log(rank + 2)``.  Other models keep their log probabilities.  The library's
-    encoder gets the same scores and solves the stretches between boundaries.
+    The model's pieces, scores and merges stay as they are.  Only the space that the library puts
+    before a text is left to the caller, since a chunk may begin inside a word.
     """
     proto = sentencepiece_model_pb2.ModelProto.FromString(model)
     normal = {i: piece for i, piece in enumerate(proto.pieces) if piece.type == piece.NORMAL}
     if any(SPACE in piece.piece.lstrip(SPACE) or "\n" in piece.piece for piece in normal.values()):
         raise ValueError("a piece has a space after another character, or a line break")
-    if proto.trainer_spec.model_type == proto.trainer_spec.BPE:
-        for rank, piece in enumerate(normal.values()):
-            piece.score = -math.log(rank + 2)
-        proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
+    proto.normalizer_spec.add_dummy_prefix = False
     ids = {piece.piece.replace(SPACE, " "): i for i, piece in normal.items()}
     scores = {text: normal[i].score for text, i in ids.items()}
     single = {piece.piece: i for i, piece in enumerate(proto.pieces) if piece.type == piece.BYTE}
@@ -148,8 +153,33 @@ def load_vocabulary(model: bytes) -> Vocabulary:
     by_id = np.zeros(len(proto.pieces))
     by_id[list(normal)] = [piece.score for piece in normal.values()]
     by_id[[i for b, i in enumerate(single) if b & 0xC0 != 0x80]] = unknown  # once for each character
+    sizes = np.zeros(len(proto.pieces), np.int64)
+    sizes[list(ids.values())] = [len(text) for text in ids]
+    sizes[[i for b, i in enumerate(single) if b & 0xC0 != 0x80]] = 1
+    merges = proto.trainer_spec.model_type == proto.trainer_spec.BPE
+    neighbours = frozenset(text[i:i + 2] for text in ids for i in range(len(text) - 1)) if merges else None
     return Vocabulary(ids, scores, single, max(map(len, ids)), unknown, by_id,
-                      sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString()))
+                      sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString()), neighbours, sizes)
+
+
+def cut_text(text: str, chunk: int, vocabulary: Vocabulary) -> Iterator[tuple[int, int, str]]:
+    """(characters before the chunk, its size, text with what its borders need) for each chunk of about ``chunk`` characters.
+
+    A border inside a run of over ``chunk`` characters that merges may cross moves to the end of the run,
+    so no chunk carries much more text than its own.
+    """
+    start, left = 0, 0
+    while start < len(text):
+        end = start + chunk if start + 2 * chunk <= len(text) else len(text)
+        if vocabulary.neighbours is None:
+            yield 0, end - start, text[start:end + vocabulary.longest]
+            start = end
+            continue
+        before, right = vocabulary.next_cut(text, end, -1), vocabulary.next_cut(text, end)
+        if right - before > chunk:
+            end = before = right
+        yield start - left, end - start, text[left:right]
+        start, left = end, before
 
 
 def best_states(matrices: np.ndarray) -> list[int]:
@@ -190,25 +220,26 @@ def _encode_short(docs: DataFrame, model) -> DataFrame:
 
 def _encode_long(docs: DataFrame, model, chunk: int) -> DataFrame:
     """Rows ``_row``, ``piece_ids`` for rows ``_row``, ``text``."""
-    overlap = 64  # more than any piece takes from the next chunk
-    text = F.concat(F.lit(" "), "text")
-    count = F.greatest(F.floor(F.length(text) / chunk), F.lit(1))
-    pieces = (docs.select("_row", text.alias("_text"), F.explode(F.sequence(F.lit(0), (count - 1).cast("int"))).alias("_k"),
-                          count.alias("_n"))
-              .select("_row", "_k",
-                      F.when(F.col("_k") < F.col("_n") - 1, chunk).otherwise(F.length("_text") - F.col("_k") * chunk)
-                      .cast("int").alias("_size"), "_text")
-              .select("_row", "_k", "_size", F.substring("_text", F.col("_k") * chunk + 1, F.col("_size") + overlap).alias("text")))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = load_vocabulary(model.value)
+        for batch in batches:
+            for row, text in zip(batch["_row"].to_pylist(), batch["text"], strict=True):
+                for k, (before, size, part) in enumerate(cut_text(f" {text.as_py()}", chunk, vocabulary)):
+                    yield pa.RecordBatch.from_pydict({"_row": [row], "_k": pa.array([k], pa.int32()), "_before": pa.array([before], pa.int32()),
+                                                      "_size": pa.array([size], pa.int32()), "text": [part]})
+
     spark = docs.sparkSession
     place = new_work_dir(spark, "text-chunks")
     # A chunk's row number is hashed, so one document's chunks spread over all tasks.
-    pieces.repartition("_row", "_k").write.parquet(place)
+    (docs.select("_row", "text").mapInArrow(cut, "_row long, _k int, _before int, _size int, text string")
+     .repartition("_row", "_k").write.parquet(place))
     pieces = spark.read.parquet(place)
 
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(model.value)
         for batch in batches:
-            found = [vocabulary.transfer(t, n).tobytes() for t, n in zip(batch["text"].to_pylist(), batch["_size"].to_pylist(), strict=True)]
+            found = [(vocabulary.transfer(text, size) if vocabulary.neighbours is None else vocabulary.merged(text, before, size)).tobytes()
+                     for text, before, size in zip(*(batch[c].to_pylist() for c in ("text", "_before", "_size")), strict=True)]
             yield pa.RecordBatch.from_arrays([batch["_row"], batch["_k"], pa.array(found, pa.binary())], names=["_row", "_k", "m"])
 
     def states(rows: pd.DataFrame) -> pd.DataFrame:
@@ -226,7 +257,7 @@ def _encode_long(docs: DataFrame, model, chunk: int) -> DataFrame:
         for batch in batches:
             flat, ends = array("i"), []
             for row in batch.to_pylist():
-                flat.extend(vocabulary.encode(row["text"][row["enter"]:row["_size"] + row["leave"]]))
+                flat.extend(vocabulary.encode(row["text"][row["_before"] + row["enter"]:row["_before"] + row["_size"] + row["leave"]]))
                 ends.append(len(flat))
             yield pa.RecordBatch.from_arrays([batch["_row"], batch["_k"], _id_lists(flat, ends)], names=["_row", "_k", "ids"])
 
@@ -236,7 +267,7 @@ def _encode_long(docs: DataFrame, model, chunk: int) -> DataFrame:
 
 
 def encode(docs: DataFrame, model_file: str, chunk: int = 1 << 16) -> DataFrame:
-    """``docs`` plus ``piece_ids``, the ids of the best path over the whole ``text``.
+    """``docs`` plus ``piece_ids``, the ids that the model gives the whole ``text``.
 
     Texts of ``2 * chunk`` characters or more are encoded in chunks, on many tasks.
     The result is the same for any ``chunk`` of at least 64, except where two paths score

@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+import sentencepiece
 
 from starloom.llm import (
     benchmark_leaks,
@@ -129,6 +130,17 @@ def test_pieces_restore_every_text_whatever_the_chunks(spark):
         assert [t for _, t in sorted(collected(back, "doc_id", "decoded"))] == [t or "" for t in texts]
 
 
+def test_pieces_are_those_of_the_unchanged_model(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    english = "The merges of the vocabulary decide, internationally and unbelievably often, where words are cut. "
+    texts = [english * 20, english.replace(" ", "") * 20, "a" * 700, "  two  spaces\n\n" * 30, "Straße é漢字かな " * 40, prose(500, 1), " ", "x"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    plain = sentencepiece.SentencePieceProcessor(model_file=model)
+    for chunk in (64, 1 << 16):
+        found = dict(collected(sentence_pieces.encode(rows, model, chunk), "doc_id", "piece_ids"))
+        assert found == {i: plain.encode(text) for i, text in enumerate(texts)}
+
+
 def test_length_sums_answer_any_limit(spark):
     lengths = [0, 3, 3, 10, 5000]
     table = token_counts.length_histogram(spark.createDataFrame([(n,) for n in [*lengths, None]], "n_tokens long"))
