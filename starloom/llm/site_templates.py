@@ -2,7 +2,7 @@
 
 Every page is parsed once into blocks of text, and each of its element subtrees gets a hash of
 its tags and text.  Spark counts in how many different pages of a host
-each subtree occurs; those that recur are the site's template and are cut out.
+each subtree occurs; those on a fair share of its pages are the site's template and are cut out.
 Elements that say what they are (menus, footers, adverts, forms) go even where a
 host has too few pages to show a template.
 """
@@ -39,7 +39,9 @@ _BOILERPLATE_WORDS = frozenset(
     "subscribe share sharing social related recommended comment comments respond disqus search login "
     "contentinfo complementary".split())
 _ARTICLE_TAGS = frozenset(("article", "main"))
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
+#: Elements that are the article's own text inside an article, however often they recur.
+_CONTENT = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr td th "
+                     "figure figcaption details summary address".split())
 _CLOSES_ITSELF = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
                   "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -56,8 +58,8 @@ def parse_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
     """The page's blocks of text, and its subtrees as (hash, first block, end).
 
     Blocks of marked boilerplate are left out.  Where an article or main element
-    has text, only its blocks stay.  Prose inside an article is not listed as a
-    subtree: a paragraph that recurs there is still part of the article.
+    has text, only its blocks stay.  Prose, lists, tables and single blocks inside an article are not
+    listed as subtrees: a paragraph or an ingredient that recurs there is still part of the article.
     """
     blocks: list[tuple[str, bool]] = []
     subtrees: list[tuple[int, int, int, bool]] = []
@@ -78,7 +80,8 @@ def parse_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
         if len(done.parts) > 1:
             h = xxhash.xxh3_64_intdigest("\0".join(done.parts)) - (1 << 63)
             stack[-1].parts.append(str(h))
-            if not (done.article and done.tag in _PROSE) and done.tag not in _ARTICLE_TAGS:
+            content = done.article and (done.tag in _CONTENT or len(blocks) - done.first < 2)
+            if not content and done.tag not in _ARTICLE_TAGS:
                 subtrees.append((h, done.first, len(blocks), done.article))
 
     at = 0
@@ -124,11 +127,11 @@ def parse_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
     return [text for text, article in blocks if article], kept
 
 
-def main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
     """``pages`` (``url``, ``html``, any others) with ``main_text`` for ``html``: blocks joined by an empty line.
 
     A subtree is template when it occurs in at least ``min_pages`` different pages
-    of its host; copies of one page count once.  Pages without a host share one nameless
+    of its host and in at least ``min_share`` of them; copies of one page count once.  Pages without a host share one nameless
     host.  A null or empty page has an empty text.  Repeated rows are each
     returned.  An existing ``main_text`` is replaced.
     """
@@ -153,8 +156,9 @@ def main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
      .withColumns({"_host": host, "_row": F.monotonically_increasing_id()}).write.parquet(place))
     parsed = spark.read.parquet(place)
     nodes = parsed.select("_row", "_host", "_page", F.inline("_nodes"))
-    template = (nodes.groupBy("_host", "h").agg(F.count_distinct("_page").alias("_n"))
-                .where(F.col("_n") >= min_pages).select("_host", "h"))
+    sizes = parsed.groupBy("_host").agg(F.count_distinct("_page").alias("_pages"))
+    template = (nodes.groupBy("_host", "h").agg(F.count_distinct("_page").alias("_n")).where(F.col("_n") >= min_pages)
+                .join(sizes, "_host").where(F.col("_n") >= min_share * F.col("_pages")).select("_host", "h"))
     cuts = (nodes.join(template, ["_host", "h"]).groupBy("_row")
             .agg(F.collect_set(F.struct("a", "b")).alias("_cuts")))
     kept = F.filter("_blocks", lambda _, i: ~F.exists(F.coalesce("_cuts", F.array()), lambda c: (c["a"] <= i) & (i < c["b"])))

@@ -185,6 +185,18 @@ def test_site_templates_go_and_articles_stay(spark):
     assert texts[9] == "" and texts[10].startswith("Same on all pages")
 
 
+def test_article_text_stays_however_often_it_recurs(spark):
+    article = ("<article><div><p>Join us</p><p>Write to us</p></div><h1>Dish {0}</h1><ul><li>Salt</li><li>Oil {0}</li></ul>"
+               "<table><tr><td>Yes</td><td>{0}</td></tr></table><figure><figcaption>Ready</figcaption></figure><div>Enjoy</div></article>")
+    plain = "<body><div>Menu</div><p>Text {0}</p><p>{1}</p></body>"
+    rows = [(i, "http://a.example/", article.format(i)) for i in range(8)]
+    rows += [(100 + i, "http://b.example/", plain.format(i, "Seen on a few pages" if i < 6 else f"Other {i}")) for i in range(80)]
+    found = site_templates.main_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    texts = {r.page_id: r.main_text.split("\n\n") for r in found.collect()}
+    assert texts[3] == ["Dish 3", "Salt", "Oil 3", "Yes", "3", "Ready", "Enjoy"]
+    assert texts[102] == ["Text 2", "Seen on a few pages"]
+
+
 def test_languages_are_told_apart(spark):
     english = ["the house and the garden are in the old town where they live", "this is what we have been waiting for all the time"]
     german = ["das haus und der garten sind in der alten stadt wo sie wohnen", "das ist es worauf wir die ganze zeit gewartet haben"]
