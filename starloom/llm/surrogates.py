@@ -30,7 +30,8 @@ _PATTERNS = {
     "ssn": re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"),
     "phone": re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d-])|(?<![\w.-])555-\d{4}(?![\d-])"),
 }
-_ANY = r"@|\d[\d .()-]{6}|\b(?:Mrs?|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа)\b"
+# Arrow knows word boundaries only between ASCII characters, so the Russian forms of address stand without.
+_ANY = r"@|\d[\d .()-]{6}|\b(?:Mrs?|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?)\b|Господин|Госпожа"
 #: Forms of address that tell a gender.
 _MALE, _FEMALE = "Mr|Herrn?|Monsieur|Señor|Sr|Господин", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 _PERSON = re.compile(rf"\b(?:(?P<m>{_MALE})|(?P<f>{_FEMALE}))\b\.?[  ](?P<name>[^\W\d_a-zа-я][\w'-]+(?:[  ][^\W\d_a-zа-я][\w'-]+){{0,2}})")

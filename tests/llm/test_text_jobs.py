@@ -176,6 +176,14 @@ def test_surrogates_keep_type_and_reference(spark):
     assert re.search(r"\(\d{3}\) \d{3}-\d{4}", new[1])
 
 
+def test_russian_names_alone_are_replaced(spark):
+    # Made-up people for the test.
+    docs = spark.createDataFrame([(1, "Вчера Господин Иванов был дома."), (2, "Госпожа Петрова пишет.")], "doc_id int, text string")
+    new = {r.doc_id: (r.text, r.n_replaced) for r in surrogates.replace_entities(docs, b"key").collect()}
+    assert "Иванов" not in new[1][0] and "Петрова" not in new[2][0]
+    assert new[1][0].startswith("Вчера Господин ") and new[1][1] == new[2][1] == 1
+
+
 def test_site_templates_go_and_articles_stay(spark):
     page = "<body><div><div class=x1>Same on all pages</div><p>Own &amp; text {0}<br>line<p>second {0}</div><footer>f</footer></body>"
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(6)] + [(9, None, None), (10, "http://b.example/", page.format(10))]
