@@ -1,13 +1,16 @@
 """Secrets in text: known patterns, and strings that are too random to be language.
 
 Three patterns find assigned credentials, access key ids and long hexadecimal
-strings.  Every other long token is a candidate.  Its encoding is inferred from its alphabet,
+strings.  Every other token of 12 or more characters is a candidate.  Its encoding is inferred from its alphabet,
 and it must pass a battery of randomness tests there: chi-squared uniformity, runs and serial
 correlation.  Since ordinary words may pass with few characters, a second figure says how much likelier the token is as a
 random string than as text, under letter pairs counted over all documents.  That
 likelihood ratio is an e-value: under "this is text" its mean is at most one.  It
 grows with the token's length, and the e-BH rule over all candidates turns it
 into a bound on the share of false finds.
+
+Many ordinary words are that long, so the likelihood ratios of whole columns are computed at once.
+Only texts with a known pattern or a ratio that is high enough are looked at one by one.
 """
 
 from __future__ import annotations
@@ -23,16 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.columns import with_text_columns
-from starloom.llm.text import slices, texts_of
+from starloom.llm.text import slices, texts_of, word_spans
 
 KINDS = ("assign", "access", "hex", "random")
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-_ANY = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
-        r"""|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|[A-Za-z0-9+/_-]{20}""")
+_SHORTEST = 12
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{_SHORTEST},}}={{0,2}}")
+_ANY_KNOWN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
+              r"""|AKIA[A-Z0-9]{16}|[0-9a-f]{24}""")
 
 #: Alphabets a random string may be written in, from the narrowest.
 _ENCODINGS = ("0123456789", "0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
@@ -49,6 +53,12 @@ for _i in range(26):
     _CLASS[65 + _i] = _CLASS[97 + _i] = _i
 _CLASS[48:58] = np.arange(26, 36)
 
+#: For each byte, one bit for each encoding that has it; the last encoding has all that a candidate may hold.
+_FITS = np.array([sum(1 << i for i, a in enumerate(_ENCODINGS) if chr(b) in a) for b in range(256)], np.int64)
+#: Log probability of each character class in a random string of each encoding.
+_SHARE = np.array([np.log(np.maximum(np.bincount(_CLASS[np.frombuffer(a.encode(), np.uint8)], minlength=_CLASSES), 1) / len(a))
+                   for a in _ENCODINGS])
+
 _MOST = 400  # natural log of the largest e-value told apart; any threshold lies far below
 
 
@@ -94,12 +104,23 @@ def letter_pairs(docs: DataFrame) -> np.ndarray:
     return np.log((table + alone) / (table.sum(axis=1, keepdims=True) + 1))
 
 
-def _evidence(token: str, alphabet: str, pairs: np.ndarray) -> float:
-    """Log of how much likelier ``token`` is as a random string of the alphabet than as text."""
-    kind = _CLASS[np.frombuffer(token.encode(), np.uint8)]
-    share = np.log(np.maximum(np.bincount(_CLASS[np.frombuffer(alphabet.encode(), np.uint8)], minlength=_CLASSES), 1)
-                   / len(alphabet))
-    return float(share[kind[1:]].sum() - pairs[kind[:-1], kind[1:]].sum())
+def _evidence(column: pa.Array, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, log of how much likelier it is as a random string of its alphabet than as text) for each candidate, in order."""
+    texts = texts_of(column)
+    start, end = word_spans(texts, _FITS == 0)
+    long = end - start >= _SHORTEST
+    start, size = start[long], (end - start)[long]
+    if not len(start):
+        return start, np.zeros(0)
+    first = np.cumsum(size) - size
+    data = texts.data[np.arange(size.sum()) + np.repeat(start - first, size)]
+    fits = np.bitwise_and.reduceat(_FITS[data], first)
+    alphabet = np.log2(fits & -fits).astype(np.int64)
+    kind = _CLASS[data]
+    gain = _SHARE[np.repeat(alphabet, size), kind]
+    gain[1:] -= pairs[kind[:-1], kind[1:]]
+    gain[first] = 0
+    return np.searchsorted(texts.bounds, start, "right") - 1, np.add.reduceat(gain, first)
 
 
 def _known(text: str) -> list[tuple[int, int, int]]:
@@ -110,19 +131,13 @@ def _known(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _random_tokens(text: str, known: list[tuple[int, int, int]], pairs: np.ndarray) -> Iterator[tuple[int, int, float, float]]:
-    """(start, end, evidence, p) of the candidates that no known secret touches."""
-    for m in _CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in known):
-            token = m[0].rstrip("=")
-            alphabet, p = randomness(token)
-            yield m.start(), m.end(), _evidence(token, alphabet, pairs), p
+def _unknown(text: str, known: list[tuple[int, int, int]]) -> list[tuple[bool, int, int]]:
+    """(whether no known secret touches it, start, end) of each candidate, in order."""
+    return [(not any(a < m.end() and m.start() < b for a, _, b in known), m.start(), m.end()) for m in _CANDIDATE.finditer(text)]
 
 
-def _worth_scanning(column: pa.Array) -> list[str | None]:
-    """The texts that may hold a span; None for all others."""
-    wanted = pc.fill_null(pc.match_substring_regex(column, _ANY), False).to_pylist()
-    return [text.as_py() if scan else None for text, scan in zip(column, wanted, strict=True)]
+def _may_hold_known(column: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.match_substring_regex(column, _ANY_KNOWN), False).to_numpy(zero_copy_only=False)
 
 
 def evidence_needed(docs: DataFrame, pairs: np.ndarray, false_share: float = 0.01) -> float:
@@ -134,9 +149,13 @@ def evidence_needed(docs: DataFrame, pairs: np.ndarray, false_share: float = 0.0
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(10 * _MOST + 1, np.int64)
         for part in slices(batches, "text"):
-            for text in _worth_scanning(part.column("text")):
-                for _, _, evidence, _ in _random_tokens(text, _known(text), pairs) if text else ():
-                    counts[int(10 * min(max(evidence, 0), _MOST))] += 1
+            column = part.column("text")
+            text, evidence = _evidence(column, pairs)
+            free = np.ones(len(text), bool)
+            for i in np.intersect1d(text, np.flatnonzero(_may_hold_known(column))):
+                whole = column[int(i)].as_py()
+                free[np.searchsorted(text, i):np.searchsorted(text, i, "right")] = [ok for ok, _, _ in _unknown(whole, _known(whole))]
+            counts += np.bincount((10 * np.clip(evidence[free], 0, _MOST)).astype(np.int64), minlength=len(counts))
         level = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(level), pa.array(counts[level])], names=["level", "n"])
 
@@ -156,14 +175,20 @@ def find_secrets(docs: DataFrame, pairs: np.ndarray, needed: float, min_p: float
     Null and empty texts have none.  An existing ``secrets`` is replaced.
     """
     def start():
-        def spans(text: str | None) -> list[dict]:
-            if not text:
-                return []
+        def spans(text: str, evidence: np.ndarray) -> list[dict]:
             known = _known(text)
-            more = [(a, 3, b) for a, b, evidence, p in _random_tokens(text, known, pairs) if evidence >= needed and p >= min_p]
+            more = [(a, 3, b) for (free, a, b), e in zip(_unknown(text, known), evidence, strict=True)
+                    if free and e >= needed and randomness(text[a:b].rstrip("="))[1] >= min_p]
             return [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(known + more)]
 
-        return lambda column: [[spans(text) for text in _worth_scanning(column)]]
+        def compute(column: pa.Array) -> list:
+            text, evidence = _evidence(column, pairs)
+            wanted = _may_hold_known(column).copy()
+            wanted[text[evidence >= needed]] = True
+            first = np.searchsorted(text, np.arange(len(column) + 1))
+            return [[spans(column[i].as_py(), evidence[first[i]:first[i + 1]]) if scan else [] for i, scan in enumerate(wanted.tolist())]]
+
+        return compute
 
     return with_text_columns(docs, "text", "secrets array<struct<kind: string, start: int, end: int>>", start)
 

@@ -166,6 +166,19 @@ def test_random_strings_count_as_secrets_and_words_do_not(spark):
     assert masked[2] == f"{prose(50, 2)} [secret] end"
 
 
+def test_short_random_keys_are_found(spark):
+    # Made-up credentials for the test.
+    draw = random.Random(5)
+    keys = ["".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=k)) for k in (12, 16, 19)]
+    plain = spark.createDataFrame([(i, prose(200, i)) for i in range(20)], "doc_id int, text string")
+    docs = plain.unionByName(spark.createDataFrame([(100 + i, f"é {prose(9, i)} {key} end") for i, key in enumerate(keys)], plain.schema))
+    pairs = secret_scan.letter_pairs(plain)
+    found = secret_scan.find_secrets(docs, pairs, secret_scan.evidence_needed(docs, pairs))
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(found).collect()}
+    assert all(masked[100 + i] == f"é {prose(9, i)} [secret] end" for i in range(3))
+    assert masked[5] == prose(200, 5)
+
+
 def test_surrogates_keep_type_and_reference(spark):
     # Made-up people and numbers for the test.
     text = "Mrs. Anna Schmidt (212) 555-0199, a.b@mail.example.com. Schmidt wrote to a.b@mail.example.com"
