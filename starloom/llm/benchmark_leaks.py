@@ -5,7 +5,8 @@ five-word shingles.  Similarity of whole texts cannot find a short item in a
 long document, so items are partitioned by size, and a document is compared
 with each partition in windows that fit it: an item of up to ``L`` shingles lies
 inside a window of ``2 L`` that moves by ``L``.  The two then share a large part of
-their shingles, and one of a few dozen MinHash values agrees almost surely.  Each hit is
+their shingles, and one of a few dozen MinHash values agrees almost surely.  Items of one or two
+shingles are too small for that and are looked up by a shingle itself.  Each hit is
 verified by exact containment in the whole document.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from starloom.llm.text import mix, shingles, slices
 
 _SMALLEST = 8
+_LOOKED_UP = 2  # items of up to so many shingles are found without MinHash
 
 
 @dataclass
@@ -41,6 +43,9 @@ class Queries:
     shingles: list[np.ndarray]
     seeds: np.ndarray
     partitions: list[_Partition]
+    #: The shingles of the items that are looked up, in order, and whose they are.
+    tiny: np.ndarray
+    tiny_items: np.ndarray
 
 
 def _queries(texts: list[str | None], hashes: int) -> Queries:
@@ -48,8 +53,9 @@ def _queries(texts: list[str | None], hashes: int) -> Queries:
     sets = [np.unique(part) for part in np.split(found.hash, np.searchsorted(found.text, np.arange(1, len(texts))))]
     seeds = mix(np.arange(1, hashes + 1, dtype=np.uint64)) | np.uint64(1)
     by_size = defaultdict(list)
+    tiny = sorted((h, i) for i, own in enumerate(sets) if len(own) <= _LOOKED_UP for h in own.tolist())
     for i, own in enumerate(sets):
-        if len(own):
+        if len(own) > _LOOKED_UP:
             by_size[max(_SMALLEST, 1 << int(len(own) - 1).bit_length())].append(i)
     partitions = []
     for size, items in sorted(by_size.items()):
@@ -60,12 +66,19 @@ def _queries(texts: list[str | None], hashes: int) -> Queries:
             partition.minima.append(low[order])
             partition.items.append(np.array(items)[order])
         partitions.append(partition)
-    return Queries(sets, seeds, partitions)
+    return Queries(sets, seeds, partitions, np.array([h for h, _ in tiny], np.uint64), np.array([i for _, i in tiny], np.int64))
 
 
 def _candidates(h: np.ndarray, bounds: np.ndarray, queries: Queries) -> set[tuple[int, int]]:
-    """(document, item) for every window that shares a MinHash value with an item of its size."""
+    """(document, item) for every window that shares a MinHash value with an item of its size, or a shingle with a tiny one."""
     out: set[tuple[int, int]] = set()
+    if len(queries.tiny):
+        first, last = (np.searchsorted(queries.tiny, h, side) for side in ("left", "right"))
+        at = np.flatnonzero(last > first)
+        for doc, a, b in zip((np.searchsorted(bounds, at, "right") - 1).tolist(), first[at].tolist(), last[at].tolist(), strict=True):
+            out.update((doc, item) for item in queries.tiny_items[a:b].tolist())
+    if not queries.partitions:
+        return out
     step = _SMALLEST
     length = np.diff(bounds)
     full = np.flatnonzero(length > 0)

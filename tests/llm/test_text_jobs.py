@@ -121,6 +121,13 @@ def test_benchmark_items_are_found_inside_long_texts(spark, docs):
     assert benchmark_leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_items_of_five_words_are_always_found(spark):
+    words = [f"w{i}" for i in range(6000)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, prose(300, 1))], "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(words[9 * i:9 * i + 5 + i % 2])) for i in range(600)], "item_id long, text string")
+    assert collected(benchmark_leaks.find_leaks(docs, items), "doc_id", "item_id") == sorted(((1, i) for i in range(600)), key=repr)
+
+
 def test_pieces_restore_every_text_whatever_the_chunks(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = [prose(500, 1), "a" * 700, "the" * 300, "\n \n▁ é漢 " * 60, "", None]
