@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.columns import with_text_columns
 
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How text is cut before the merges of a rank file apply.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLOCK_BITS = 10
 
 
@@ -33,7 +34,7 @@ def with_token_count(docs: DataFrame, ranks_file: str) -> DataFrame:
 
     def start():
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.value.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
         def compute(column: pa.Array) -> list:
             return [[len(encoding.encode_ordinary(text)) if text else 0 for text in column.to_pylist()]]
