@@ -1,27 +1,23 @@
 """Column functions that encode sale events as JSON messages and decode them back.
 
 Decoding is strict: a message becomes an event only when its bytes are UTF-8,
-form one JSON object, and every field present fits its declared type.  Spark's
-JSON reader does most of the type checking; it is more lenient than the star's
-rules in two places, which a pattern over the raw text closes:
-
-* a decimal field written as a JSON string (``"4.2"``) is accepted by Spark;
-* a string field holding a number, boolean, array or object is accepted by
-  Spark as the raw JSON text.
-
-The pattern collects the keys of members whose value is not a JSON string,
-looking for ``"key":`` directly after ``{`` or ``,``.  Inside a JSON string a
-double quote is always escaped, so that sequence only occurs at real member
-positions of a well-formed object.
+form one JSON object, and every field present fits its declared type.
+
+Spark's JSON reader is more lenient: it takes the number 5 for the text ``5``, the text ``"4.2"`` for a number, and
+stops reading after the first object.  So string and decimal fields are read
+as ``VARIANT``, which keeps the type each value was written in, and the text is read as the value of a member,
+where anything left over after it is an error.  Of a repeated key the last value counts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.model import DECIMAL_FIELDS, EVENT_SCHEMA, FIELD_ORDER, STRING_FIELDS
+from starloom.model import EVENT_SCHEMA, FIELD_ORDER
 
 CORRUPT = "_corrupt_record"
 
@@ -30,8 +26,6 @@ REASON_EMPTY = "empty"
 REASON_BAD_FIELD = "bad field"
 REASON_NOT_OBJECT = "not an object"
 
-_WS = "[ \\t\\n\\r]*"
-
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
@@ -40,54 +34,64 @@ _JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-_TYPED_SCHEMA = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField(CORRUPT, T.StringType())])
-# Every field as text: fails only on JSON syntax, never on a field's type.
-_SYNTAX_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in FIELD_ORDER] + [T.StructField(CORRUPT, T.StringType())]
-)
 
-_OBJECT_SHAPE = f"(?s)^{_WS}\\{{.*\\}}{_WS}$"
+def _is_integer(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.IntegerType)
 
 
-# A member whose value is neither a JSON string nor null; group 1 is its key.
-_NON_STRING_MEMBER = f"[{{,]{_WS}\"([^\"\\\\]*)\"{_WS}:{_WS}+(?!\"|null[ \\t\\n\\r,}}])"
+# The reader itself only takes JSON integers within 32 bits for an integer field.
+_FIELDS = T.StructType([T.StructField(f.name, f.dataType if _is_integer(f) else T.VariantType()) for f in EVENT_SCHEMA])
+_MEMBER = T.StructType([T.StructField("event", _FIELDS), T.StructField(CORRUPT, T.StringType())])
+# Fails only on JSON syntax, never on a field's type.
+_SYNTAX = T.StructType([T.StructField("event", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+
+
+def _as_member(value: Column) -> Column:
+    return F.concat(F.lit('{"event":'), value.cast("string"), F.lit("}"))
 
 
 def parse_payload(value: Column) -> Column:
-    """The message value parsed into the typed 50-field struct plus the parser's corrupt-record column."""
-    return F.from_json(value.cast("string"), _TYPED_SCHEMA, _JSON_OPTIONS)
+    """The message value read as JSON: ``event`` holds the 50 fields as they were written, next to the reader's corrupt-record column."""
+    return F.from_json(_as_member(value), _MEMBER, _JSON_OPTIONS)
+
 
+def typed_fields(parsed: Column) -> Column:
+    """The 50 fields of :func:`parse_payload` in their declared types; null where the value written doesn't fit."""
+    def typed(field: T.StructField) -> Column:
+        written = parsed["event"][field.name]
+        if _is_integer(field):
+            return written
+        # Only a JSON string can be had as bytes.
+        text = F.try_variant_get(written, "$", "binary")
+        if isinstance(field.dataType, T.StringType):
+            return text.cast("string")
+        is_truth = F.try_variant_get(written, "$", "string").isin("true", "false")
+        return F.when(text.isNull() & ~is_truth, F.try_variant_get(written, "$", field.dataType.simpleString()))
 
-def non_string_keys(value: Column) -> Column:
-    """Keys of the members whose value is neither a JSON string nor null."""
-    return F.regexp_extract_all(value.cast("string"), F.lit(_NON_STRING_MEMBER), 1)
+    return F.struct(*[typed(f).alias(f.name) for f in EVENT_SCHEMA])
 
 
-def decode_reason(value: Column, parsed: Column, non_string: Column) -> Column:
+def decode_reason(value: Column, parsed: Column, typed: Column) -> Column:
     """Why a message is not a sale event, or null when it is one.
 
     ``'empty'`` for a null or zero-length value, ``'bad field'`` for a JSON
     object with a field that does not fit its type, and ``'not an object'``
     for anything else: invalid UTF-8, invalid or truncated JSON, or JSON that
     is not an object.  ``parsed`` is :func:`parse_payload` of ``value`` and
-    ``non_string`` is :func:`non_string_keys` of it; both are passed in so that
+    ``typed`` is :func:`typed_fields` of that; both are passed in so that
     a plan computes each once per row.
     """
     text = value.cast("string")
-    syntax_ok = F.from_json(text, _SYNTAX_SCHEMA, _JSON_OPTIONS)[CORRUPT].isNull()
-    loose = F.arrays_overlap(non_string, F.array(*[F.lit(f) for f in STRING_FIELDS]))
-    for f in DECIMAL_FIELDS:
-        # Spark reads a decimal from a JSON string too; a present decimal whose
-        # member is not among the non-string ones was written as a string.
-        loose = loose | (parsed[f].isNotNull() & ~F.array_contains(non_string, f))
+    # As an element and as a member the text must be exactly one value; no other text is both.
+    one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    one_member = parsed[CORRUPT].isNull() | F.from_json(_as_member(value), _SYNTAX, _JSON_OPTIONS)[CORRUPT].isNull()
+    is_object = F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
+    misfit = [parsed["event"][f.name].isNotNull() & typed[f.name].isNull() & ~F.is_variant_null(parsed["event"][f.name])
+              for f in EVENT_SCHEMA if not _is_integer(f)]
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(REASON_EMPTY))
-        .when(~F.is_valid_utf8(value), F.lit(REASON_NOT_OBJECT))
-        .when(~text.rlike(_OBJECT_SHAPE), F.lit(REASON_NOT_OBJECT))
-        .when(parsed.isNull(), F.lit(REASON_NOT_OBJECT))
-        .when(parsed[CORRUPT].isNotNull(),
-              F.when(syntax_ok, F.lit(REASON_BAD_FIELD)).otherwise(F.lit(REASON_NOT_OBJECT)))
-        .when(loose, F.lit(REASON_BAD_FIELD))
+        .when(~(F.is_valid_utf8(value) & is_object & one_element & one_member), F.lit(REASON_NOT_OBJECT))
+        .when(parsed[CORRUPT].isNotNull() | reduce(Column.__or__, misfit), F.lit(REASON_BAD_FIELD))
     )
 
 

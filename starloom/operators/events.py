@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.messages import decode_reason, non_string_keys, parse_payload
+from starloom.functions.messages import decode_reason, parse_payload, typed_fields
 from starloom.operators.common import compute_once
 from starloom.model import EVENT_SCHEMA, FIELD_ORDER, LOG_SCHEMA
 
@@ -26,16 +26,16 @@ def decode_log(log: DataFrame, keep_value: bool = False) -> DataFrame:
     The result is narrow (no shuffle): topic, partition, offset, timestamp,
     reason, optionally the raw value, then the 50 typed fields.
 
-    The payload is parsed and its members scanned once per row
+    The payload is parsed once per row and each field typed once
     (:func:`compute_once`).  Catalyst does not push filters
     below a generator, so later predicates on the fields (constraint checks,
-    accepted rows) read the parsed struct instead of parsing the payload again.
+    accepted rows) read the typed struct instead of parsing the payload again.
     """
+    parsed = compute_once(log, [*META, "value"], _parsed=parse_payload(F.col("value")))
+    typed = compute_once(parsed, [*META, "value", "_parsed"], _event=typed_fields(F.col("_parsed")))
+    reason = decode_reason(F.col("value"), F.col("_parsed"), F.col("_event"))
+    decoded = compute_once(typed, [*META, "value", "_event"], reason=reason)
     keep = ["value"] if keep_value else []
-    parsed = compute_once(log, [*META, "value"], _event=parse_payload(F.col("value")),
-                          _non_string=non_string_keys(F.col("value")))
-    reason = decode_reason(F.col("value"), F.col("_event"), F.col("_non_string"))
-    decoded = compute_once(parsed, [*META, *keep], reason=reason, _event=F.col("_event"))
     return decoded.select(*META, "reason", *keep, *[F.col("_event")[f].alias(f) for f in FIELD_ORDER])
 
 

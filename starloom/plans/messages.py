@@ -26,19 +26,16 @@ def read_sales_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.read_log(spark, log_path(tables_dir))
 
 
-def decoded_messages(spark: SparkSession, tables_dir: str, keep_value: bool = False) -> DataFrame:
-    """One decoded row per distinct message: copies are removed before parsing."""
-    return decode_log(topic.distinct_messages(read_sales_log(spark, tables_dir)), keep_value=keep_value)
-
-
 def json_decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed sale events: one row per message that decodes, keyed by (partition, offset)."""
-    return accepted(decoded_messages(spark, tables_dir)).select("partition", "offset", "timestamp", *FIELD_ORDER)
+    events = accepted(decode_log(read_sales_log(spark, tables_dir)))
+    return topic.distinct_messages(events).select("partition", "offset", "timestamp", *FIELD_ORDER)
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that do not decode, with their raw bytes and the reason."""
-    return malformed(decoded_messages(spark, tables_dir, keep_value=True)).select(
+    bad = malformed(decode_log(read_sales_log(spark, tables_dir), keep_value=True))
+    return topic.distinct_messages(bad.select(*topic.MESSAGE_KEY, "timestamp", "value", "reason")).select(
         "partition", "offset", "timestamp", "value", "reason")
 
 

@@ -26,6 +26,11 @@ def test_reasons_and_types(spark, tmp_tables):
         b'{"product_price": -1.005, "product_rating": 4.25}', b'{"ID": 5, "extra": [1, 2]}',
         '{"sale_date": "5/4/2021", "store_name": "  Ёж  "}'.encode(), b'{"id": -0, "store_name": null}',
         b'{"product_weight": 1e1, "sale_total_price": 12345678.125}',
+        b'{"id":1}{"id":2}', b'{"id":1} x }', b'{"id":1}]', b'{"id":1},"x":{}', b'{"id":1},{"id":2}', b'{"id":1},{"id":2}]}',
+        b'{"extra":{"store_name":5},"store_name":"A"}', b'{"extra":{"a":1,"a":2},"id":4}',
+        b'{"store_n\\u0061me":5}', b'{"product_pric\\u0065":4.5}', b'{"product_price":1e-999999999}', b'{"product_price":1e99999}',
+        b'{"id":1,"id":2}', b'{"id":1,"id":"2"}', b'{"store_name":5,"store_name":"A"}', b'{"store_name":"A","store_name":null}',
+        b' \n{"id":3}\t', b'{"store_name":{"a":1,"a":2}}', b'{"id":1,}', b'{"id":01}', b'{"product_price":true}',
     ]
     rows = [message(i, v) for i, v in enumerate(values)]
     ok, bad = _decode(spark, tmp_tables, rows)
