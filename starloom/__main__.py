@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
         store = StarStore(spark, args.star_root)
         runs = fs.partition_values(spark, args.log_path, "run")
         log = csv.read_published_log(spark, args.log_path) if runs else read_log(spark, args.log_path)
-        report = load.full_reload(store, log) if args.full_reload else load.load_log(store, log, _next_batch(store))
+        report = load.full_reload(store, log) if args.full_reload else load.load_log(store, log)
         report.show(truncate=False)
     elif args.command == "stream":
         store = StarStore(spark, args.star_root)
@@ -69,12 +69,5 @@ def main(argv: list[str] | None = None) -> None:
         StarStore(spark, args.star_root).report().show(truncate=False)
 
 
-def _next_batch(store) -> int:
-    """A batch id after every batch already in the store, so a second load adds to the first."""
-    from starloom.sinks import fs
-    batches = fs.partition_values(store.spark, f"{store.root}/generation={store.generation}/fact_sales", "batch_id")
-    return (batches[-1] + 1) if batches else 0
-
-
 if __name__ == "__main__":
     main()

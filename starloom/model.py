@@ -194,9 +194,6 @@ FACT_SALES_SCHEMA = T.StructType([
 # The six star tables in the order a load report lists them.
 STAR_TABLES = ["fact_sales", "dim_customer", "dim_product", "dim_seller", "dim_store", "dim_supplier"]
 
-# The arrival position of an event: ascending (timestamp, partition, offset).
-POSITION_FIELDS = ("timestamp", "partition", "offset")
-
 LOAD_REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("row_count", T.LongType(), False),

@@ -21,6 +21,14 @@ def compute_once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(packed)))
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared working folder and read back, so that later steps read it instead of computing it again."""
+    from starloom.session import new_work_dir
+    place = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -9,13 +9,14 @@ from pyspark.sql import types as T
 from starloom.functions.messages import decode_reason, parse_payload, typed_fields
 from starloom.operators.common import compute_once
 from starloom.model import EVENT_SCHEMA, FIELD_ORDER, LOG_SCHEMA
+from starloom.sources.topic import with_order
 
-META = ["topic", "partition", "offset", "timestamp"]
+META = ["topic", "partition", "offset", "timestamp", "sequence"]
 
 # Rows of a decoded log with the raw value kept (null for events when landed).
 DECODED_SCHEMA = T.StructType(
-    [LOG_SCHEMA[c] for c in META]
-    + [T.StructField("reason", T.StringType()), LOG_SCHEMA["value"]]
+    [LOG_SCHEMA[c] for c in META[:-1]]
+    + [T.StructField("sequence", T.StringType()), T.StructField("reason", T.StringType()), LOG_SCHEMA["value"]]
     + list(EVENT_SCHEMA.fields)
 )
 
@@ -23,7 +24,7 @@ DECODED_SCHEMA = T.StructType(
 def decode_log(log: DataFrame, keep_value: bool = False) -> DataFrame:
     """Every landed row with its decode outcome: ``reason`` is null for an event.
 
-    The result is narrow (no shuffle): topic, partition, offset, timestamp,
+    The result is narrow (no shuffle): topic, partition, offset, timestamp, sequence,
     reason, optionally the raw value, then the 50 typed fields.
 
     The payload is parsed once per row and each field typed once
@@ -31,7 +32,7 @@ def decode_log(log: DataFrame, keep_value: bool = False) -> DataFrame:
     below a generator, so later predicates on the fields (constraint checks,
     accepted rows) read the typed struct instead of parsing the payload again.
     """
-    parsed = compute_once(log, [*META, "value"], _parsed=parse_payload(F.col("value")))
+    parsed = compute_once(with_order(log), [*META, "value"], _parsed=parse_payload(F.col("value")))
     typed = compute_once(parsed, [*META, "value", "_parsed"], _event=typed_fields(F.col("_parsed")))
     reason = decode_reason(F.col("value"), F.col("_parsed"), F.col("_event"))
     decoded = compute_once(typed, [*META, "value", "_event"], reason=reason)

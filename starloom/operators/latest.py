@@ -13,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import POSITION_FIELDS
 
-
-def position(ts: str = "timestamp", partition: str = "partition", offset: str = "offset") -> Column:
-    """The arrival position as one comparable struct."""
-    return F.struct(F.col(ts).alias("ts"), F.col(partition).alias("partition"), F.col(offset).alias("offset"))
+def position() -> Column:
+    """The arrival position as one comparable struct; ``sequence`` is empty unless the producer sent an order."""
+    return F.struct(F.col("timestamp").alias("ts"), "sequence", "partition", "offset")
 
 
 def latest_by_key(df: DataFrame, key: str | list[str], columns: list[str], pos: Column | None = None,
@@ -28,7 +26,7 @@ def latest_by_key(df: DataFrame, key: str | list[str], columns: list[str], pos:
     With ``keep_position`` the winning position is returned as ``_pos``.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    pos = pos if pos is not None else position(*POSITION_FIELDS)
+    pos = pos if pos is not None else position()
     winner = F.max_by(F.struct(*[F.col(c) for c in columns], pos.alias("_pos")), pos)
     out = df.groupBy(*keys).agg(winner.alias("_w"))
     cols = [F.col(k) for k in keys] + [F.col("_w")[c].alias(c) for c in columns]

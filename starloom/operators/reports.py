@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIMENSIONS, STAR_TABLES, Dimension
 from starloom.operators.common import union_all
 from starloom.operators.constraints import REASON_NULL_KEY, REASON_TOO_LONG, is_accepted
+from starloom.operators.latest import position
 from starloom.sources.topic import MESSAGE_KEY
 
 
@@ -38,8 +39,7 @@ def latest_sources(events: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS)
     stacked = events.select(F.explode(F.array(*[
         F.when(is_accepted(dim), F.struct(
             F.lit(dim.name).alias("table_name"), _key_text(dim).alias("key_value"),
-            F.struct(F.col("timestamp").alias("ts"), F.col("partition").alias("partition"),
-                     F.col("offset").alias("offset")).alias("pos")))
+            position().alias("pos")))
         for dim in dims])).alias("k")).where(F.col("k").isNotNull())
     latest = stacked.groupBy(F.col("k.table_name").alias("table_name"), F.col("k.key_value").alias("key_value")) \
         .agg(F.max("k.pos").alias("pos"))

@@ -17,7 +17,7 @@ from starloom.plans.load import load_log, new_star
 from starloom.session import new_work_dir
 from starloom.sinks import fs
 from starloom.sources import landing
-from starloom.sources.topic import read_log
+from starloom.sources.topic import header, read_log
 
 # The default folder the sales exports are dropped into.
 DROP_FOLDER = "file:/data/drop/"
@@ -135,18 +135,13 @@ def read_published_log(spark: SparkSession, log_root: str) -> DataFrame:
     return read_log(spark, f"{log_root.rstrip('/')}/run={runs[-1]}/log")
 
 
-def _header(name: str):
-    """The text of message header ``name``."""
-    return F.filter("headers", lambda x: x["key"] == F.lit(name))[0]["value"].cast("string")
-
-
 def publish_csv_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every valid record as one JSON message; returns the messages as written to the log."""
     log_root = new_work_dir(spark, "published")
     publish_run(spark, tables_dir, log_root)
     logged = read_published_log(spark, log_root)
-    return logged.select(_header("path").alias("path"), _header("file_order").cast("int").alias("file_order"),
-                         _header("record_no").cast("int").alias("record_no"),
+    return logged.select(header("path").alias("path"), header("file_order").cast("int").alias("file_order"),
+                         header("record_no").cast("int").alias("record_no"),
                          F.col("value").cast("string").alias("value"))
 
 

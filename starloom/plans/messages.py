@@ -35,7 +35,7 @@ def json_decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that do not decode, with their raw bytes and the reason."""
     bad = malformed(decode_log(read_sales_log(spark, tables_dir), keep_value=True))
-    return topic.distinct_messages(bad.select(*topic.MESSAGE_KEY, "timestamp", "value", "reason")).select(
+    return topic.distinct_messages(bad.select(*topic.MESSAGE_KEY, "value", "reason")).select(
         "partition", "offset", "timestamp", "value", "reason")
 
 
@@ -59,7 +59,7 @@ def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     decoded = decode_log(read_sales_log(spark, tables_dir), keep_value=True)
     msgs = accepted(decoded).select(
-        *topic.MESSAGE_KEY, "timestamp",
+        *topic.MESSAGE_KEY,
         F.sha2(F.col("value"), 256).alias("_digest"), F.octet_length("value").alias("_len"),
     ).dropDuplicates(topic.MESSAGE_KEY)
     pos = F.struct(F.col("timestamp").alias("ts"), F.col("partition").alias("partition"),

@@ -16,6 +16,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, replacing one of that name."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    file = fs.open(p)
+    try:
+        return bytes(file.readAllBytes()).decode("utf-8")
+    finally:
+        file.close()
+
+
+def folder_names(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the ``column=<value>`` sub-folders of ``path``, in order; empty when it does not exist."""
+    fs, p = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()] if fs.exists(p) else []
+    return sorted(name.split("=", 1)[1] for name in names if name.startswith(f"{column}="))
+
+
 def partition_values(spark: SparkSession, path: str, column: str, finished: tuple[str, ...] = ()) -> list[int]:
     """Integer values of ``column=<n>`` sub-folders of ``path``; empty when it does not exist.
 

@@ -2,18 +2,20 @@
 
 A landed log holds the columns of Spark's Kafka source.  Landing a topic more
 than once leaves redelivered copies: rows equal in (topic, partition, offset)
-are one message.  Arrival order is ascending (timestamp, partition, offset).
+are one message.  A topic that is created again starts with offset 0 again, so over several
+loads the append time belongs to a message's name too.  Copies are equal in every column and
+share it.  Arrival order is ascending (timestamp, partition, offset).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import LOG_SCHEMA
 from starloom.operators.common import number_rows
 
-MESSAGE_KEY = ["topic", "partition", "offset"]
+MESSAGE_KEY = ["topic", "partition", "offset", "timestamp"]
 
 
 def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
@@ -77,6 +79,22 @@ def read_kafka_stream(
     return reader.load().withColumnRenamed("timestampType", "timestamp_type")
 
 
+def header(name: str) -> Column:
+    """The text of message header ``name``; null when the message has none."""
+    return F.get(F.filter("headers", lambda x: x["key"] == F.lit(name)), F.lit(0))["value"].cast("string")
+
+
+def with_order(log: DataFrame) -> DataFrame:
+    """``log`` with the order its producer gave each message.
+
+    Several writers don't keep a common order in a topic, so a producer may send it along: header
+    ``order_time`` (microseconds since 1970) takes the place of the append time, and ``order_key``
+    orders messages of one time, as ``sequence``.  Messages without them keep the log's own order.
+    """
+    sent = F.timestamp_micros(header("order_time").try_cast("bigint"))
+    return log.withColumns({"timestamp": F.coalesce(sent, "timestamp"), "sequence": F.coalesce(header("order_key"), F.lit(""))})
+
+
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message; redelivered copies are equal in every column."""
     return log.dropDuplicates(MESSAGE_KEY)

@@ -9,6 +9,7 @@ from starloom.plans import csv, load, star, stream
 from starloom.plans.star import sale_events
 from starloom.session import new_work_dir
 from starloom.sinks import fs
+from starloom.sinks.store import StarStore
 
 
 def _rows(df):
@@ -72,13 +73,12 @@ def test_a_half_written_compaction_is_not_read_and_can_be_repeated(spark, sf001)
     store = load.new_star(spark, "test-half-compaction")
     stream.write_dimension_change_sets(store, sale_events(spark, sf001), DIM_CUSTOMER, interval_ms=3 * 24 * 3600 * 1000)
     before = _rows(store.read_dimension(DIM_CUSTOMER))
-    last = max(fs.partition_values(spark, f"{store.root}/generation={store.generation}/dim_customer/changes", "batch_id"))
-    half = f"{store.root}/generation={store.generation}/dim_customer/compacted/through={last}/try=0/_temporary"
+    half = f"{store.root}/generation={store.generation}/dim_customer/compacted/try=0/rows/_temporary"
     files, place = fs._fs(spark, half)
     files.mkdirs(place)
     assert _rows(store.read_dimension(DIM_CUSTOMER)) == before
     assert store.compact(DIM_CUSTOMER).count() == len(before)
-    assert store.newest_compaction(DIM_CUSTOMER)[1].endswith(f"through={last}/try=1")
+    assert store.newest_compaction(DIM_CUSTOMER)[1].endswith("try=1/rows")
     assert _rows(store.read_dimension(DIM_CUSTOMER)) == before
 
 
@@ -89,3 +89,39 @@ def test_a_half_written_publish_run_is_not_the_topic(spark, sf001):
     files, place = fs._fs(spark, f"{root}/run=1/log/_temporary")
     files.mkdirs(place)
     assert published and csv.read_published_log(spark, root).count() == published
+
+
+def test_two_publish_runs_are_two_loads(spark, sf001):
+    root, store = new_work_dir(spark, "test-two-runs"), load.new_star(spark, "test-two-runs")
+    counts = []
+    for _ in range(2):
+        csv.publish_run(spark, sf001, root)
+        counts.append(load.load_log(store, csv.read_published_log(spark, root)).where("table_name = 'fact_sales'").first().row_count)
+    assert counts[1] == 2 * counts[0] > 0
+    again = load.load_log(store, csv.read_published_log(spark, root))
+    assert again.where("table_name = 'fact_sales'").first().row_count == counts[1]
+
+
+def test_a_reload_is_seen_once_it_is_finished(spark, tmp_tables):
+    write_log(spark, tmp_tables, [message(0, sale(sale_customer_id=1))])
+    store = load.new_star(spark, "test-half-reload")
+    load.load_log(store, load.read_sales_log(spark, tmp_tables))
+    reader = lambda: StarStore(spark, store.root)
+    half = reader()
+    half.new_generation()
+    assert reader().read_dimension(DIM_CUSTOMER).count() == 1
+    assert half.read_dimension(DIM_CUSTOMER).count() == 0
+    half.finish_generation()
+    assert reader().read_dimension(DIM_CUSTOMER).count() == 0
+
+
+def test_batches_that_do_not_overlap_are_counted_without_comparing_messages(spark, tmp_tables):
+    write_log(spark, tmp_tables, [message(i, sale(id=i)) for i in range(20)])
+    store = load.new_star(spark, "test-overlap")
+    log = load.read_sales_log(spark, tmp_tables)
+    for batch, part in enumerate((log.where("offset < 8"), log.where("offset >= 8"))):
+        load.load_log(store, part, batch)
+    plan = lambda: store.facts_with_message()._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan() and store.read_facts().count() == 20
+    load.load_log(store, log.where("offset between 5 and 9"), 2)
+    assert "Aggregate" in plan() and store.read_facts().count() == 20
