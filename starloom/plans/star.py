@@ -12,6 +12,7 @@ from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM
 from starloom.operators import reports
 from starloom.operators.constraints import constraint_rejects as _constraint_rejects
 from starloom.operators.events import accepted, decode_log
+from starloom.operators.history import versions
 from starloom.operators.star import dimension_rows, fact_rows
 from starloom.plans.messages import read_sales_log
 
@@ -95,6 +96,10 @@ def approx_dimension_cardinality(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.approx_dimension_cardinality(sale_events(spark, tables_dir))
 
 
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer, with the time from which and until which it held."""
+    return versions(sale_events(spark, tables_dir), DIM_CUSTOMER)
+
 
 def daily_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sale date: facts, units sold and returned, and revenue, from the fact table."""
