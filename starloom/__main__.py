@@ -3,6 +3,7 @@
     python -m starloom publish DROP_FOLDER LOG_ROOT [--strict]
     python -m starloom load LOG_PATH STAR_ROOT [--full-reload]
     python -m starloom stream LOG_FOLDER STAR_ROOT CHECKPOINT [--max-files N]
+    python -m starloom follow DROP_FOLDER LOG_ROOT STAR_ROOT
     python -m starloom report STAR_ROOT
 
 Each command runs on the session that ``spark-submit`` or the environment
@@ -38,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("stream", help="drain a folder of log files into a star through a stream")
     p.add_argument("log_folder"), p.add_argument("star_root"), p.add_argument("checkpoint")
     p.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    p = sub.add_parser("follow", help="publish exports as they arrive and keep a star current from them, until stopped")
+    p.add_argument("drop_folder"), p.add_argument("log_root"), p.add_argument("star_root")
     p = sub.add_parser("report", help="row counts of the six stored tables")
     p.add_argument("star_root")
     args = parser.parse_args(argv)
@@ -46,15 +49,17 @@ def main(argv: list[str] | None = None) -> None:
     from starloom.plans import csv, load, stream
     from starloom.sinks import fs
     from starloom.sinks.store import StarStore
-    from starloom.sources.landing import read_drop_folder
+    from starloom.sources.landing import read_drop_folder, read_drop_folder_stream
     from starloom.sources.topic import read_log, read_log_stream
+    from starloom.streaming.live import LiveLoad
 
     if args.command == "publish":
         folder = fs.qualified(spark, args.drop_folder)
-        log_dir, rejects_dir = csv.publish_files(spark, read_drop_folder(spark, folder), args.log_root, folder,
-                                                 quarantine=not args.strict)
-        print(f"published {spark.read.parquet(log_dir).count()} messages to {log_dir}; "
-              f"{spark.read.parquet(rejects_dir).count()} cells withheld, listed in {rejects_dir}")
+        run = csv.publish_files(spark, read_drop_folder(spark, folder), args.log_root, folder, quarantine=not args.strict)
+        print(f"published {run.published} messages to {run.log}; {run.withheld} records withheld, their cells listed in {run.rejects}")
+    elif args.command == "follow":
+        folder = fs.qualified(spark, args.drop_folder)
+        LiveLoad(StarStore(spark, args.star_root), args.log_root, folder).start(read_drop_folder_stream(spark, folder)).run_on()
     elif args.command == "load":
         store = StarStore(spark, args.star_root)
         runs = fs.partition_values(spark, args.log_path, "run")

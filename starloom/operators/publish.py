@@ -8,13 +8,14 @@ in declared order and explicit nulls; its arrival order is the record's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.cells import clean, failure, to_decimal, to_int
 from starloom.functions.messages import encode_event
 from starloom.model import DECIMAL_FIELDS, FIELD_ORDER, INT_FIELDS
 from starloom.operators.common import compute_once
+from starloom.sources.landing import file_order_key
 
 _RECORD_KEY = ["path", "file_order", "record_no"]
 
@@ -30,11 +31,6 @@ def clean_cells_long(records: DataFrame) -> DataFrame:
     return records.select("path", "record_no", F.inline(pairs))
 
 
-def _bad_fields(cleaned: DataFrame, fields: list[str], typed: dict) -> F.Column:
-    flags = [F.when(failure(F.col(f), typed[f]).isNotNull(), F.lit(f)) for f in fields]
-    return F.filter(F.array(*flags), lambda x: x.isNotNull())
-
-
 _NUMERIC = [f for f in FIELD_ORDER if f in INT_FIELDS or f in DECIMAL_FIELDS]
 
 
@@ -102,19 +98,21 @@ def publish_counts(exports: DataFrame, typed: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("records", "published", "withheld")])
 
 
-def as_log(msgs: DataFrame, topic: str, partition: int = 0) -> DataFrame:
+def as_log(msgs: DataFrame, topic: str, partition: int = 0, order_time: Column | None = None) -> DataFrame:
     """Messages in the landed-log shape, ordered by (file_order, record_no).
 
-    All messages of one publish run share its timestamp; the offset packs
-    (file_order, record_no) into one rising number; the file's path and both
-    numbers travel as headers.
+    The offset packs (file_order, record_no) into one rising number.  Since a topic with several writers
+    gives messages offsets of its own, the order also travels in the headers: by ``order_time``, by default the time of this
+    run, then by the file's place in the reading order and the record's in the file.
     """
     offset = F.shiftleft(F.col("file_order").cast("bigint"), 32) + F.col("record_no").cast("bigint")
-    headers = F.array(
-        F.struct(F.lit("path").alias("key"), F.col("path").cast("binary").alias("value")),
-        F.struct(F.lit("file_order").alias("key"), F.col("file_order").cast("string").cast("binary").alias("value")),
-        F.struct(F.lit("record_no").alias("key"), F.col("record_no").cast("string").cast("binary").alias("value")),
-    )
+    time = F.current_timestamp() if order_time is None else order_time
+    sent = {
+        "path": F.col("path"), "file_order": F.col("file_order").cast("string"), "record_no": F.col("record_no").cast("string"),
+        "order_time": F.unix_micros(time).cast("string"),
+        "order_key": F.concat(file_order_key(F.col("path")), F.lpad(F.col("record_no").cast("string"), 10, "0")),
+    }
+    headers = F.array(*[F.struct(F.lit(name).alias("key"), value.cast("binary").alias("value")) for name, value in sent.items()])
     return msgs.select(
         offset.alias("offset"),
         F.lit(partition).cast("int").alias("partition"),

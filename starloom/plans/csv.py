@@ -7,12 +7,13 @@ table folder, one row per file) or read with :func:`read_drop_folder`.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import publish
+from starloom.operators.common import stored
 from starloom.plans.load import load_log, new_star
 from starloom.session import new_work_dir
 from starloom.sinks import fs
@@ -96,35 +97,40 @@ def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.messages(_typed(spark, tables_dir)[1])
 
 
+class PublishRun(NamedTuple):
+    """What a publish run wrote: the folders of its messages and of the withheld cells, and how many records went where."""
+
+    log: str
+    rejects: str
+    published: int
+    withheld: int
+
+
 def publish_run(spark: SparkSession, tables_dir: str, log_root: str, quarantine: bool = True,
-                topic: str = TOPIC) -> tuple[str, str]:
+                topic: str = TOPIC) -> PublishRun:
     """Publish the landing table of ``tables_dir`` as a new run of the log below ``log_root``."""
     return publish_files(spark, landing_files(spark, tables_dir), log_root, DROP_FOLDER, quarantine, topic)
 
 
 def publish_files(spark: SparkSession, files: DataFrame, log_root: str, folder: str = DROP_FOLDER,
-                  quarantine: bool = True, topic: str = TOPIC) -> tuple[str, str]:
+                  quarantine: bool = True, topic: str = TOPIC) -> PublishRun:
     """Publish the exports among ``files`` (one row per file) as a new run of the log below ``log_root``.
 
     Runs are numbered ``run=0, 1, 2, ...``; readers take the newest run, so a
     run replaces what an earlier one published, as a recreated topic does,
-    and nothing earlier is deleted.  Returns the folders of the published
-    messages and of the withheld cells.  Without ``quarantine`` a single bad
+    and nothing earlier is deleted.  Without ``quarantine`` a single bad
     number fails the run before anything is written.
     """
-    _, typed = _typed_files(files, folder)
+    typed = stored(_typed_files(files, folder)[1], "typed-records")  # each file is parsed once
+    counts = typed.agg(F.count_if(F.size("_rejects") == 0).alias("published"), F.count_if(F.size("_rejects") > 0).alias("withheld")).first()
+    if not quarantine and counts.withheld:
+        raise CellRejectsFound(f"{counts.withheld} records with bad numbers in the drop folder; publish run stopped")
     runs = fs.partition_values(spark, log_root, "run")
     run_dir = f"{log_root.rstrip('/')}/run={(runs[-1] + 1) if runs else 0}"
-    log_dir, rejects_dir = f"{run_dir}/log", f"{run_dir}/rejects"
-    rejects = publish.cell_rejects(typed)
-    if not quarantine and rejects.limit(1).count() > 0:
-        raise CellRejectsFound("records with bad numbers in the drop folder; publish run stopped")
-    jobs = [lambda: publish.as_log(publish.messages(typed), topic).write.parquet(log_dir),
-            lambda: rejects.write.parquet(rejects_dir)]
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        for fut in [pool.submit(j) for j in jobs]:
-            fut.result()
-    return log_dir, rejects_dir
+    run = PublishRun(f"{run_dir}/log", f"{run_dir}/rejects", counts.published, counts.withheld)
+    publish.as_log(publish.messages(typed), topic).write.parquet(run.log)
+    publish.cell_rejects(typed).write.parquet(run.rejects)
+    return run
 
 
 def read_published_log(spark: SparkSession, log_root: str) -> DataFrame:

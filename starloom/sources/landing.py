@@ -7,7 +7,7 @@ JVM; one file is one unit of work, and no Python runs per row.
 
 CSV rules: the first line is the header; cells are separated by commas; a
 cell that starts with a double quote runs to the closing quote and may hold
-commas, line breaks and doubled quotes; lines end in LF, CRLF or CR.  A blank
+commas, line breaks and doubled quotes; lines end in LF or CRLF, and a CR alone is text.  A blank
 line is no record.  A leading byte-order mark stays part of the first header
 name.
 """
@@ -22,10 +22,11 @@ from starloom.operators.common import compute_once, number_rows
 from starloom.sources.topic import spread
 
 # A quoted cell (with anything after its closing quote kept as text) or a bare one.
-_CELL = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
+_TEXT = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+_CELL = rf'(?:"(?:[^"]++|"")*+"{_TEXT}|{_TEXT})'
 # Each match takes one line break and the record after it; the content is read
 # with a line break put in front, so every record is preceded by one.
-_RECORD_AFTER_BREAK = rf"(?:\r\n|\n|\r)({_CELL}(?:,{_CELL})*+)"
+_RECORD_AFTER_BREAK = rf"\r?\n({_CELL}(?:,{_CELL})*+)"
 # Each match takes one comma and the cell after it; a record is read with a comma put in front.
 _CELL_AFTER_COMMA = rf",({_CELL})"
 _QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
@@ -43,10 +44,31 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
             .withColumnRenamed("modificationTime", "modification_time"))
 
 
+def read_drop_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of ``folder`` as they arrive, oldest first, in the landing-table shape."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
+
+
 def _name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
+def _rank(name: Column) -> Column:
+    number = F.regexp_extract(name, r"\(([0-9]+)\)", 1)
+    return (F.when(F.lower(name) == F.lit(FIRST_FILE), F.lit(0))
+            .when(number != "", number.try_cast("int"))
+            .otherwise(F.lit(UNNUMBERED_RANK)))
+
+
+def file_order_key(path: Column) -> Column:
+    """Text that sorts export files as :func:`select_exports` orders them, for files that are not all known yet."""
+    name, end = _name(path), F.lit("\0")  # no file name holds this character, and it sorts before all others
+    return F.concat(F.lpad(_rank(name).cast("string"), 10, "0"), F.lower(name), end, name, end)
+
+
 def select_exports(files: DataFrame, folder: str) -> DataFrame:
     """The export files lying directly in ``folder``, with their rank and reading order.
 
@@ -59,12 +81,7 @@ def select_exports(files: DataFrame, folder: str) -> DataFrame:
     meta = files.select("path", _name(F.col("path")).alias("file_name"))
     inside = F.col("path").startswith(F.lit(prefix)) & ~F.substring(F.col("path"), len(prefix) + 1, 1 << 30).contains("/")
     picked = meta.where(inside & F.col("file_name").rlike(EXPORT_NAME))
-    lower = F.lower("file_name")
-    number = F.regexp_extract("file_name", r"\(([0-9]+)\)", 1)
-    rank = (F.when(lower == F.lit(FIRST_FILE), F.lit(0))
-            .when(number != "", number.try_cast("int"))
-            .otherwise(F.lit(UNNUMBERED_RANK)))
-    ranked = picked.withColumn("rank", rank).withColumn("_lower", lower)
+    ranked = picked.withColumn("rank", _rank(F.col("file_name"))).withColumn("_lower", F.lower("file_name"))
     numbered = number_rows(ranked, ["rank", "_lower", "file_name", "path"], "file_order")
     return numbered.select("path", "file_name", "rank", F.col("file_order").cast("int").alias("file_order"))
 
