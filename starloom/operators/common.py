@@ -63,3 +63,21 @@ def number_rows(df: DataFrame, order: list[str], name: str, partitions: int | No
         .withColumn(name, F.col("_start") + local + 1)
         .drop("_mid", "_slice", "_start")
     )
+
+
+def running_total(df: DataFrame, within: list[str], order: list[Column], amount: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the sum of ``amount`` up to each row in ``order``, counted anew for each value of ``within``.
+
+    Rows of equal order have the same total, and nulls in ``within`` are a group.  The rows are sorted into slices of about
+    equal size, so a group that holds a third of all rows fills several tasks; what came before a slice is carried
+    over in a table with one row per slice and group.
+    """
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # As a struct, a null group equals itself in a join.
+    grouped = df.withColumn("_group", F.struct(F.lit(0).alias("_"), *within))
+    rows = stored(grouped.repartitionByRange(slices, "_group", *order).withColumn("_slice", F.spark_partition_id()), "running-total")
+    part = ["_slice", "_group"]
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*part).agg(F.sum(amount).alias("_n")).select(*part, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.sum(amount).over(Window.partitionBy(*part).orderBy(*order))
+    return rows.withColumn(name, inside).join(before, part).withColumn(name, F.col(name) + F.col("_before")).drop(*part, "_before")

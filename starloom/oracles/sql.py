@@ -91,7 +91,7 @@ SELECT {cols}{pos} FROM (
 
 
 def _with(body: str) -> str:
-    return f"WITH {DECODED}\n{body}"
+    return f"WITH {DECODED}{body if body.startswith(',') else chr(10) + body}"
 
 
 JSON_DECODE_MESSAGES = _with(f'SELECT "partition", "offset", "timestamp", {_FIELDS} FROM events')
@@ -251,6 +251,44 @@ LATE_SALE_REPORT = _with(f"""SELECT CAST(date_trunc('month', s) AS DATE) AS sale
 FROM (SELECT {_SALE_DATE} AS s, CAST(timezone('UTC', "timestamp") AS DATE) AS a, sale_total_price FROM events)
 GROUP BY 1""")
 
+_FACTS = f"""facts AS (SELECT {_SALE_DATE} AS sale_date, sale_customer_id AS customer_id, sale_product_id AS product_id,
+  sale_quantity AS quantity, sale_total_price AS total_price FROM events)"""
+
+CUSTOMER_HISTORY = _with(f"""SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, {", ".join(c.name for c in DIMENSIONS[0].attributes)},
+  ts AS valid_from, lead(ts) OVER w AS valid_to
+FROM (
+  SELECT *, lag(attributes) OVER (PARTITION BY customer_id ORDER BY ts, p, o) AS before FROM (
+    SELECT {", ".join(f"{c.source} AS {c.name}" for c in DIMENSIONS[0].columns)}, "timestamp" AS ts, "partition" AS p, "offset" AS o,
+      row({", ".join(c.source for c in DIMENSIONS[0].attributes)}) AS attributes
+    FROM events WHERE {_accepted(DIMENSIONS[0])})
+) WHERE before IS NULL OR attributes IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY customer_id ORDER BY ts, p, o)""")
+
+CUSTOMER_VALUE_SCORES = _with(f""", {_FACTS}, bought AS (
+  SELECT customer_id, max(sale_date) FILTER (WHERE quantity > 0) AS last_purchase,
+    count(*) FILTER (WHERE quantity > 0 AND sale_date IS NOT NULL) AS purchases,
+    CAST(coalesce(sum(total_price), 0) AS DECIMAL(22,2)) AS revenue
+  FROM facts WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING purchases > 0)
+SELECT b.customer_id, customer_email, last_purchase, purchases, revenue,
+  CAST(ceil(5 * cume_dist() OVER (ORDER BY last_purchase) - 1e-9) AS INTEGER) AS recency_score,
+  CAST(ceil(5 * cume_dist() OVER (ORDER BY purchases) - 1e-9) AS INTEGER) AS frequency_score,
+  CAST(ceil(5 * cume_dist() OVER (ORDER BY revenue) - 1e-9) AS INTEGER) AS revenue_score
+FROM bought b LEFT JOIN ({_dimension_sql(DIMENSIONS[0])}) d ON b.customer_id = d.customer_id""".lstrip())
+
+PRODUCT_PERFORMANCE = _with(f""", {_FACTS}, sold AS (
+  SELECT product_id, count(*) AS sales, CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(total_price) AS DECIMAL(22,2)) AS revenue,
+    count(DISTINCT customer_id) AS buyers FROM facts GROUP BY product_id)
+SELECT s.product_id, product_name, product_category, sales, quantity, revenue, buyers,
+  rank() OVER (PARTITION BY product_category ORDER BY revenue DESC NULLS LAST) AS category_rank
+FROM sold s LEFT JOIN ({_dimension_sql(DIMENSIONS[2])}) d ON s.product_id = d.product_id""")
+
+STORE_SALES_ROLLUP = _with(f"""SELECT CASE grouping(d.store_country, d.store_state, d.store_city, d.store_name)
+    WHEN 15 THEN 'total' WHEN 7 THEN 'country' WHEN 3 THEN 'state' WHEN 1 THEN 'city' ELSE 'store' END AS level,
+  d.store_country, d.store_state, d.store_city, d.store_name, count(*) AS sales,
+  CAST(sum(sale_quantity) AS BIGINT) AS quantity, CAST(sum(sale_total_price) AS DECIMAL(22,2)) AS revenue
+FROM events e LEFT JOIN ({_dimension_sql(DIMENSIONS[3])}) d ON e.store_name = d.store_name
+GROUP BY ROLLUP (d.store_country, d.store_state, d.store_city, d.store_name)""")
+
 CSV_FILE_SELECTION = r"""SELECT path, file_name, rank, CAST(row_number() OVER (ORDER BY rank, lower(file_name), file_name) AS INTEGER) AS file_order
 FROM (
   SELECT path, file_name,
@@ -294,6 +332,10 @@ def all_sql() -> dict[str, str]:
         "csv_file_selection": CSV_FILE_SELECTION,
         "daily_sales_summary": DAILY_SALES_SUMMARY,
         "late_sale_report": LATE_SALE_REPORT,
+        "customer_history": CUSTOMER_HISTORY,
+        "customer_value_scores": CUSTOMER_VALUE_SCORES,
+        "product_performance": PRODUCT_PERFORMANCE,
+        "store_sales_rollup": STORE_SALES_ROLLUP,
     }
     out.update(DIMENSION_SQL)
     return out
