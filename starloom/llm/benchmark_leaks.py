@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.llm.text import mix, shingles, slices
 
@@ -137,6 +138,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, containment: float = 0.8, hash
     """
     spark = docs.sparkSession
     schema = docs.select("doc_id").schema.add(items.schema["item_id"]).add("n_shared", "long").add("n_item", "long")
+    id_type = to_arrow_schema(schema).field("item_id").type
     ids = docs.select("doc_id", "text")
     slice_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, -(-items.count() // items_per_pass))))
     passes = [row[0] for row in items.select(slice_of).distinct().orderBy(slice_of).collect()]
@@ -153,7 +155,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, containment: float = 0.8, hash
                 if leaks:
                     doc, item, n_shared, n_item = zip(*leaks, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id").take(pa.array(doc)), pa.array([item_ids[i] for i in item]),
+                        [part.column("doc_id").take(pa.array(doc)), pa.array([item_ids[i] for i in item], id_type),
                          pa.array(n_shared, pa.int64()), pa.array(n_item, pa.int64())],
                         names=["doc_id", "item_id", "n_shared", "n_item"])
 

@@ -22,11 +22,11 @@ from starloom.session import new_work_dir
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)(?![\w:-])[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[!?/][^>]*+>", re.I | re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]++)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strong sub sup time tt u var wbr".split())
@@ -38,6 +38,9 @@ _BOILERPLATE_WORDS = frozenset(
     "header masthead footer sidebar aside widget cookie cookies consent gdpr notice banner popup modal newsletter "
     "subscribe share sharing social related recommended comment comments respond disqus search login "
     "contentinfo complementary".split())
+#: Of these, words that name the topic or place of a heading or paragraph as often as a part of the page.
+_AMBIGUOUS_WORDS = frozenset("header masthead menu navigation notice related search share sharing social login".split())
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 _ARTICLE_TAGS = frozenset(("article", "main"))
 #: Elements that are the article's own text inside an article, however often they recur.
 _CONTENT = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr td th "
@@ -54,11 +57,24 @@ class _Element:
         self.parts = [tag]
 
 
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether an element's class, id or role names it as boilerplate, or its attributes hide it."""
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(value).lower()
+        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and _NOT_SHOWN.search(value)):
+            return True
+        if name in ("class", "id", "role"):
+            found = _BOILERPLATE_WORDS.intersection(re.split(r"[\s_-]+", value))
+            if found and not (tag in _PROSE and found <= _AMBIGUOUS_WORDS):
+                return True
+    return False
+
+
 def parse_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
     """The page's blocks of text, and its subtrees as (hash, first block, end).
 
-    Blocks of marked boilerplate are left out.  Where an article or main element
-    has text, only its blocks stay.  Prose, lists, tables and single blocks inside an article are not
+    Blocks of marked boilerplate are left out.  Where article or main elements
+    hold at least half of the text, only their blocks stay; shorter ones are teasers beside it.  Prose, lists, tables and single blocks inside an article are not
     listed as subtrees: a paragraph or an ingredient that recurs there is still part of the article.
     """
     blocks: list[tuple[str, bool]] = []
@@ -108,17 +124,17 @@ def parse_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
         while stack[-1].tag in _CLOSES_ITSELF.get(tag, ()) or stack[-1].tag == "p":
             close()
         attributes = m["attributes"]
-        words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(found).lower())} if attributes else ()
         top = stack[-1]
         marked = tag in _BOILERPLATE_TAGS and not (tag == "header" and top.article)
-        marked = marked or (tag not in ("html", "body", *_ARTICLE_TAGS) and (not _BOILERPLATE_WORDS.isdisjoint(words) or bool(attributes and _HIDDEN.search(attributes))))
+        marked = marked or (bool(attributes) and tag not in ("html", "body", *_ARTICLE_TAGS) and _is_marked(tag, attributes))
         stack.append(_Element(tag, len(blocks), top.dropped or marked, top.article or tag in _ARTICLE_TAGS))
     pending.append(html[at:])
     while len(stack) > 1:
         close()
     end_block()
 
-    if not any(article for _, article in blocks):
+    size = sum(len(text) for text, _ in blocks)
+    if 2 * sum(len(text) for text, article in blocks if article) < max(size, 1):
         return [text for text, _ in blocks], [(h, a, b) for h, a, b, _ in subtrees]
     place = [0]
     for _, article in blocks:

@@ -148,7 +148,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     returned.  An existing ``n_replaced`` is replaced.
     """
     spark = docs.sparkSession
-    columns = [c for c in docs.columns if c != "n_replaced"]
+    columns = [c for c in docs.columns if c.lower() != "n_replaced"]
 
     def start():
         def compute(column: pa.Array) -> list:

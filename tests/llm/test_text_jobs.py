@@ -234,3 +234,35 @@ def test_languages_are_told_apart(spark):
     asked = spark.createDataFrame([(1, "they live in the old house"), (2, "sie wohnen in der alten stadt"), (3, None), (4, "123 !")], "doc_id int, text string")
     found = {r.doc_id: r.lang_pred for r in language_id.identify(asked, learned).collect()}
     assert found == {1: "en", 2: "de", 3: "und", 4: "und"}
+
+
+def test_names_and_values_that_only_look_like_boilerplate_stay():
+    for html, wanted in [
+        ("<p>One</p><svg-icon></svg-icon><p>Two</p>", ["One", "Two"]),
+        ('<h1 class="article-header">Title</h1><p class="related-work">Others</p>', ["Title", "Others"]),
+        ('<div title="the hidden truth">Seen</div><div hidden>Not seen</div><div style="display: none">Nor this</div>', ["Seen"]),
+        ("<article>Teaser</article><div>The text that the page is about</div>", ["Teaser", "The text that the page is about"]),
+        ('<p class="advert">Buy</p><div class="related">More</div><p>Text</p>', ["Text"]),
+    ]:
+        assert site_templates.parse_page(html)[0] == wanted
+
+
+def test_columns_with_the_names_of_results_do_no_harm(spark):
+    passage = prose(120, 70)
+    docs = spark.createDataFrame([(1, passage, "a", 5, "b", "x"), (2, "more " + passage, "c", 6, "d", "y")],
+                                 "doc_id long, text string, rest string, n_bytes int, spans string, N_Replaced string")
+    found = {r.doc_id: r for r in repeated_passages.remove_repeats(docs).collect()}
+    assert (found[1].rest, found[2].rest, found[2].spans, found[2]["N_Replaced"]) == (b"", b"more ", "d", "y")
+    assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
+    assert [r.n_replaced for r in surrogates.replace_entities(docs.drop("rest"), b"made up for this test").collect()] == [0, 0]
+    items = spark.createDataFrame([(7, " ".join(passage.split()[5:40]))], "item_id int, text string")
+    assert collected(benchmark_leaks.find_leaks(docs, items), "doc_id", "item_id") == [(1, 7), (2, 7)]
+
+
+def test_stages_keep_the_columns_of_the_table(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    text = "the password: hunter2000 is made up for this test and the text goes on"
+    docs = spark.createDataFrame([(1, text, "en", 0.5, "own", 9)], "doc_id long, text string, lang string, score double, secrets string, n_chars int")
+    [row] = corpus_pipeline.without_secrets(spark, corpus_pipeline.known_language(spark, docs, ""), "").collect()
+    assert (row.score, row.secrets, row.n_chars) == (0.5, "own", len(row.text))
+    assert "hunter2000" not in row.text
