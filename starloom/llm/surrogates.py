@@ -3,7 +3,8 @@
 An entity gets the same surrogate wherever it occurs, so references still agree,
 and two entities never share one.  A surrogate keeps the format: digits stay
 digits, capitals stay capitals, separators stay where they are; names keep their script and the gender of
-the form of address.  Without the key nobody can tell which entity a surrogate stands for.
+the form of address.  Valid check digits of cards and bank accounts stay valid, and phone numbers keep their country
+code, so one number written with and without it gets one surrogate.  Without the key nobody can tell which entity a surrogate stands for.
 """
 
 from __future__ import annotations
@@ -28,17 +29,22 @@ _PATTERNS = {
     "card": re.compile(r"(?<![\d.-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?!\d)"),
     "iban": re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "ssn": re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"),
-    "phone": re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d-])|(?<![\w.-])555-\d{4}(?![\d-])"),
+    "phone": re.compile(r"(?<![\w.])(?:\+\d{1,3}(?:[ .-]|(?=\()))?(?P<national>(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4})(?![\d-])|(?<![\w.-])555-\d{4}(?![\d-])"),
 }
 # Arrow knows word boundaries only between ASCII characters, so the Russian forms of address stand without.
 _ANY = r"@|\d[\d .()-]{6}|\b(?:Mrs?|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?)\b|Господин|Госпожа"
 #: Forms of address that tell a gender.
 _MALE, _FEMALE = "Mr|Herrn?|Monsieur|Señor|Sr|Господин", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
-_PERSON = re.compile(rf"\b(?:(?P<m>{_MALE})|(?P<f>{_FEMALE}))\b\.?[  ](?P<name>[^\W\d_a-zа-я][\w'-]+(?:[  ][^\W\d_a-zа-я][\w'-]+){{0,2}})")
+#: A part of a name, without the ending of a possessive.
+_PART = r"[^\W\d_a-zа-я](?:\w|['’-](?!s\b)(?=\w))+"
+_PERSON = re.compile(rf"\b(?:(?P<m>{_MALE})|(?P<f>{_FEMALE}))\b\.?[  ](?P<name>{_PART}(?:[  ]{_PART}){{0,2}})")
 
 #: Syllables for invented names, and the endings that mark a gender, by script.
 _SYLLABLES = {"latin": ("b d f g k l m n r s t v".split(), "a e i o u".split(), {"given_m": "on", "given_f": "ina", "surname": "er"}),
-              "cyrillic": ("б в г д к л м н р с т".split(), "а е и о у".split(), {"given_m": "ий", "given_f": "ина", "surname": "ко"})}
+              "cyrillic": ("б в г д к л м н р с т".split(), "а е и о у".split(), {"given_m": "ий", "given_f": "ина", "surname": "ко"}),
+              "greek": ("β γ δ κ λ μ ν π ρ σ τ".split(), "α ε ι ο".split(), {"given_m": "ος", "given_f": "ινα", "surname": "ιδης"}),
+              "han": ("安 白 成 德 方 高 国 海 华 江 金 林 明 宁 平 青 山 石 文 新 云 志".split(), [""], {"given_m": "", "given_f": "", "surname": ""})}
+_SCRIPTS = {"cyrillic": re.compile("[а-яё]"), "greek": re.compile("[α-ωά-ώ]"), "han": re.compile("[\u4e00-\u9fff]")}
 
 
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
@@ -46,7 +52,9 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     found = []
     for kind, pattern in _PATTERNS.items():
         for m in pattern.finditer(text):
-            found.append((m.start(), m.end(), kind, m[0].lower() if kind == "email" else re.sub(r"[^0-9A-Z.]" if kind == "ip" else r"[^0-9A-Z]", "", m[0])))
+            part = "national" if kind == "phone" and m["national"] else 0
+            entity = m[0].lower() if kind == "email" else re.sub(r"[^0-9A-Z.]" if kind == "ip" else r"[^0-9A-Z]", "", m[part])
+            found.append((*m.span(part), kind, entity))
     names: dict[str, str] = {}
     for m in _PERSON.finditer(text):
         *given, last = m["name"].split()
@@ -72,14 +80,25 @@ def _stream(key: bytes, *parts: object) -> Iterator[int]:
         block += 1
 
 
+def _card_sum(digits: str) -> int:
+    """The Luhn sum modulo 10; 0 for a valid card number."""
+    return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10
+
+
+def _account_rest(iban: str) -> int:
+    """The remainder by 97 of an IBAN; 1 for a valid one."""
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
+
+
 def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     """The replacement of an entity, in its plainest spelling."""
     numbers = _stream(key, kind, entity, attempt)
     pick = lambda choices: choices[(next(numbers) << 8 | next(numbers)) % len(choices)]
     if kind in ("given_m", "given_f", "surname"):
-        onsets, vowels, endings = _SYLLABLES["cyrillic" if re.search("[а-яё]", entity) else "latin"]
+        script = next((name for name, letters in _SCRIPTS.items() if letters.search(entity)), "latin")
+        onsets, vowels, endings = _SYLLABLES[script]
         # Each failed attempt has more names to choose from.
-        return "".join(pick(onsets) + pick(vowels) for _ in range(3 + attempt)) + pick(onsets) + endings[kind]
+        return "".join(pick(onsets) + pick(vowels) for _ in range((1 if script == "han" else 3) + attempt)) + pick(onsets) + endings[kind]
     if kind == "ip":
         return ".".join(str(1 + pick(range(254))) for _ in range(4))
     body, domain = entity, ""
@@ -90,8 +109,12 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
                   else pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c.isupper() else c for c in body)
     if kind == "card":
         out = entity[0] + out[1:]
+        if _card_sum(entity) == 0:
+            out = out[:-1] + str(-_card_sum(out[:-1] + "0") % 10)
     if kind == "iban":
         out = entity[:2] + out[2:]
+        if _account_rest(entity) == 1:
+            out = f"{out[:2]}{98 - _account_rest(out[:2] + '00' + out[4:]):02}{out[4:]}"
     return out + domain
 
 
