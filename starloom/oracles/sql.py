@@ -289,6 +289,46 @@ STORE_SALES_ROLLUP = _with(f"""SELECT CASE grouping(d.store_country, d.store_sta
 FROM events e LEFT JOIN ({_dimension_sql(DIMENSIONS[3])}) d ON e.store_name = d.store_name
 GROUP BY ROLLUP (d.store_country, d.store_state, d.store_city, d.store_name)""")
 
+_PURCHASES = f"""{_FACTS}, purchases AS (SELECT * FROM facts WHERE customer_id <> 1 AND quantity > 0)"""
+
+CUSTOMER_COHORTS = _with(f""", {_PURCHASES}, dated AS (
+  SELECT *, date_trunc('month', sale_date) AS m, min(date_trunc('month', sale_date)) OVER (PARTITION BY customer_id) AS won
+  FROM purchases WHERE sale_date IS NOT NULL),
+months AS (
+  SELECT won, customers, unnest(range(datediff('month', won, latest) + 1)) AS month_no
+  FROM (SELECT won, count(DISTINCT customer_id) AS customers FROM dated GROUP BY won), (SELECT max(m) AS latest FROM dated))
+SELECT CAST(months.won AS DATE) AS cohort_month, CAST(month_no AS INTEGER) AS month_no, any_value(customers) AS customers,
+  count(DISTINCT customer_id) AS active, CAST(coalesce(sum(total_price), 0) AS DECIMAL(22,2)) AS revenue
+FROM months LEFT JOIN dated ON dated.won = months.won AND datediff('month', dated.won, m) = month_no
+GROUP BY months.won, month_no""")
+
+BOUGHT_TOGETHER = _with(f""", {_PURCHASES}, bought AS (SELECT DISTINCT customer_id, product_id FROM purchases WHERE product_id IS NOT NULL),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+shared AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS shared_buyers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT s.product_id, CAST(row_number() OVER (PARTITION BY s.product_id ORDER BY similarity DESC, shared_buyers DESC, other_product_id) AS INTEGER) AS rank,
+  other_product_id, shared_buyers, similarity
+FROM (SELECT s.*, shared_buyers / (x.n + y.n - shared_buyers) AS similarity
+      FROM shared s JOIN buyers x ON x.product_id = s.product_id JOIN buyers y ON y.product_id = other_product_id) s
+QUALIFY rank <= 10""")
+
+
+def _keyed_star_load() -> str:
+    ctes = joins = ""
+    for dim in DIMENSIONS:
+        name, source = dim.name.removeprefix("dim_"), dim.key.source
+        ctes += f""", {name}_keys AS (
+  SELECT id, row_number() OVER (ORDER BY arrival) AS {name}_key
+  FROM (SELECT {source} AS id, min(("timestamp", "partition", "offset")) AS arrival FROM events WHERE {_accepted(dim)} GROUP BY 1))"""
+        joins += f"\nLEFT JOIN {name}_keys ON {name}_keys.id = events.{source}"
+    return _with(f"""{ctes}
+SELECT "partition", "offset", {_SALE_DATE} AS sale_date, customer_key, product_key, seller_key, store_key, supplier_key,
+  sale_quantity AS quantity, sale_total_price AS total_price FROM events{joins}""")
+
+
+KEYED_STAR_LOAD = _keyed_star_load()
+
 CSV_FILE_SELECTION = r"""SELECT path, file_name, rank, CAST(row_number() OVER (ORDER BY rank, lower(file_name), file_name) AS INTEGER) AS file_order
 FROM (
   SELECT path, file_name,
@@ -336,6 +376,9 @@ def all_sql() -> dict[str, str]:
         "customer_value_scores": CUSTOMER_VALUE_SCORES,
         "product_performance": PRODUCT_PERFORMANCE,
         "store_sales_rollup": STORE_SALES_ROLLUP,
+        "customer_cohorts": CUSTOMER_COHORTS,
+        "bought_together": BOUGHT_TOGETHER,
+        "keyed_star_load": KEYED_STAR_LOAD,
     }
     out.update(DIMENSION_SQL)
     return out
