@@ -6,8 +6,9 @@ and it must pass a battery of randomness tests there: chi-squared uniformity, ru
 correlation.  Since ordinary words may pass with few characters, a second figure says how much likelier the token is as a
 random string than as text, under letter pairs counted over all documents.  That
 likelihood ratio is an e-value: under "this is text" its mean is at most one.  It
-grows with the token's length, and the e-BH rule over all candidates turns it
-into a bound on the share of false finds.
+grows with the token's length.  Multiplied by the p-value of the tests it is still one, so a token
+that only just passes them needs more to speak for it.  The e-BH rule over all
+candidates turns these products into a bound on the share of false finds.
 
 Many ordinary words are that long, so the likelihood ratios of whole columns are computed at once.
 Only texts with a known pattern or a ratio that is high enough are looked at one by one.
@@ -59,6 +60,9 @@ _FITS = np.array([sum(1 << i for i, a in enumerate(_ENCODINGS) if chr(b) in a) f
 _SHARE = np.array([np.log(np.maximum(np.bincount(_CLASS[np.frombuffer(a.encode(), np.uint8)], minlength=_CLASSES), 1) / len(a))
                    for a in _ENCODINGS])
 
+#: A token is not random when the tests reject it at this p-value.
+_REJECTED = 0.001
+
 _MOST = 400  # natural log of the largest e-value told apart; any threshold lies far below
 
 
@@ -105,7 +109,11 @@ def letter_pairs(docs: DataFrame) -> np.ndarray:
 
 
 def _evidence(column: pa.Array, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(text, log of how much likelier it is as a random string of its alphabet than as text) for each candidate, in order."""
+    """(text, evidence that it is random) for each candidate, in order.
+
+    The evidence is the log of how much likelier the candidate is as a random string of its alphabet than as text, plus
+    the log of its p-value in the randomness tests.  The tests can only lower it, so they run where it is above 0.
+    """
     texts = texts_of(column)
     start, end = word_spans(texts, _FITS == 0)
     long = end - start >= _SHORTEST
@@ -120,7 +128,11 @@ def _evidence(column: pa.Array, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     gain = _SHARE[np.repeat(alphabet, size), kind]
     gain[1:] -= pairs[kind[:-1], kind[1:]]
     gain[first] = 0
-    return np.searchsorted(texts.bounds, start, "right") - 1, np.add.reduceat(gain, first)
+    evidence = np.add.reduceat(gain, first)
+    for i in np.flatnonzero(evidence > 0):
+        p = randomness(data[first[i]:first[i] + size[i]].tobytes().decode("ascii"))[1]
+        evidence[i] = evidence[i] + math.log(p) if p >= _REJECTED else -math.inf
+    return np.searchsorted(texts.bounds, start, "right") - 1, evidence
 
 
 def _known(text: str) -> list[tuple[int, int, int]]:
@@ -167,18 +179,18 @@ def evidence_needed(docs: DataFrame, pairs: np.ndarray, false_share: float = 0.0
     return float(passing.min()) / 10 if len(passing) else math.inf
 
 
-def find_secrets(docs: DataFrame, pairs: np.ndarray, needed: float, min_p: float = 0.001) -> DataFrame:
+def find_secrets(docs: DataFrame, pairs: np.ndarray, needed: float) -> DataFrame:
     """``docs`` plus ``secrets``: spans of the whole text as (kind, start, end), by start and kind.
 
     Positions count code points; the end is exclusive.  A candidate is a find when its
-    evidence reaches ``needed`` and no randomness test rejects it at ``min_p``.
+    evidence reaches ``needed``.
     Null and empty texts have none.  An existing ``secrets`` is replaced.
     """
     def start():
         def spans(text: str, evidence: np.ndarray) -> list[dict]:
             known = _known(text)
             more = [(a, 3, b) for (free, a, b), e in zip(_unknown(text, known), evidence, strict=True)
-                    if free and e >= needed and randomness(text[a:b].rstrip("="))[1] >= min_p]
+                    if free and e >= needed]
             return [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(known + more)]
 
         def compute(column: pa.Array) -> list:

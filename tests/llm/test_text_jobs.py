@@ -173,6 +173,15 @@ def test_random_strings_count_as_secrets_and_words_do_not(spark):
     assert masked[2] == f"{prose(50, 2)} [secret] end"
 
 
+def test_strings_that_are_odd_but_regular_are_no_secrets(spark):
+    regular = ["qzqzqzqzqzqzqzqzqzqzqzqz", "zzzzzzzzzzzzzzzzzzzzzzzzz", "0123456789qwxz0123456789qwxz"]
+    plain = spark.createDataFrame([(i, prose(300, i)) for i in range(30)], "doc_id long, text string")
+    docs = plain.union(spark.createDataFrame([(100 + i, f"see {t} here") for i, t in enumerate(regular)], plain.schema))
+    pairs = secret_scan.letter_pairs(plain)
+    assert secret_scan.evidence_needed(docs, pairs) == float("inf")  # not one of them counts as a find
+    assert all(not r.secrets for r in secret_scan.find_secrets(docs, pairs, 5.0).collect())
+
+
 def test_short_random_keys_are_found(spark):
     # Made-up credentials for the test.
     draw = random.Random(5)
