@@ -21,23 +21,23 @@ DECODED_SCHEMA = T.StructType(
 )
 
 
-def decode_log(log: DataFrame, keep_value: bool = False) -> DataFrame:
+def decode_log(log: DataFrame, keep_value: bool = False, carried: tuple[str, ...] = ()) -> DataFrame:
     """Every landed row with its decode outcome: ``reason`` is null for an event.
 
     The result is narrow (no shuffle): topic, partition, offset, timestamp, sequence,
-    reason, optionally the raw value, then the 50 typed fields.
+    reason, optionally the raw value and ``carried`` columns of the log, then the 50 typed fields.
 
     The payload is parsed once per row and each field typed once
     (:func:`compute_once`).  Catalyst does not push filters
     below a generator, so later predicates on the fields (constraint checks,
     accepted rows) read the typed struct instead of parsing the payload again.
     """
-    parsed = compute_once(with_order(log), [*META, "value"], _parsed=parse_payload(F.col("value")))
-    typed = compute_once(parsed, [*META, "value", "_parsed"], _event=typed_fields(F.col("_parsed")))
+    parsed = compute_once(with_order(log), [*META, *carried, "value"], _parsed=parse_payload(F.col("value")))
+    typed = compute_once(parsed, [*META, *carried, "value", "_parsed"], _event=typed_fields(F.col("_parsed")))
     reason = decode_reason(F.col("value"), F.col("_parsed"), F.col("_event"))
-    decoded = compute_once(typed, [*META, "value", "_event"], reason=reason)
+    decoded = compute_once(typed, [*META, *carried, "value", "_event"], reason=reason)
     keep = ["value"] if keep_value else []
-    return decoded.select(*META, "reason", *keep, *[F.col("_event")[f].alias(f) for f in FIELD_ORDER])
+    return decoded.select(*META, "reason", *keep, *carried, *[F.col("_event")[f].alias(f) for f in FIELD_ORDER])
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -329,6 +329,17 @@ SELECT "partition", "offset", {_SALE_DATE} AS sale_date, customer_key, product_k
 
 KEYED_STAR_LOAD = _keyed_star_load()
 
+_PERSONAL = [c.source for c in DIMENSIONS[0].attributes]
+
+ERASE_INACTIVE_CUSTOMERS = _with(f""", log_end AS (SELECT max("timestamp") - INTERVAL 60 DAY AS deadline FROM sales_topic),
+active AS (SELECT DISTINCT sale_customer_id FROM events, log_end WHERE "timestamp" >= deadline AND sale_customer_id <> 1),
+judged AS (
+  SELECT decoded.*, "timestamp" < deadline AND (reason IS NOT NULL OR active.sale_customer_id IS NULL) AS expired
+  FROM decoded CROSS JOIN log_end LEFT JOIN active ON active.sale_customer_id = decoded.sale_customer_id)
+SELECT "partition", "offset", "timestamp", expired, CASE WHEN reason IS NULL THEN sale_customer_id END AS sale_customer_id,
+  {", ".join(f"CASE WHEN reason IS NULL AND NOT expired THEN {f} END AS {f}" for f in _PERSONAL)}
+FROM judged""")
+
 CSV_FILE_SELECTION = r"""SELECT path, file_name, rank, CAST(row_number() OVER (ORDER BY rank, lower(file_name), file_name) AS INTEGER) AS file_order
 FROM (
   SELECT path, file_name,
@@ -379,6 +390,7 @@ def all_sql() -> dict[str, str]:
         "customer_cohorts": CUSTOMER_COHORTS,
         "bought_together": BOUGHT_TOGETHER,
         "keyed_star_load": KEYED_STAR_LOAD,
+        "erase_inactive_customers": ERASE_INACTIVE_CUSTOMERS,
     }
     out.update(DIMENSION_SQL)
     return out

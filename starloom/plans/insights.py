@@ -55,7 +55,7 @@ def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     span = read_sales_log(spark, tables_dir).agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end")).first()
     sales = (sale_events(spark, tables_dir)
-             .select(*MESSAGE_KEY, "timestamp", F.col("sale_product_id").alias("product_id"), F.col("sale_quantity").alias("quantity"))
+             .select(*MESSAGE_KEY, F.col("sale_product_id").alias("product_id"), F.col("sale_quantity").alias("quantity"))
              .dropDuplicates(MESSAGE_KEY))
     nothing = dt.datetime.fromtimestamp(0, dt.UTC)
     return stored(forecast.weighted_demand(sales, span["start"] or nothing, span["end"] or nothing), "demand")
