@@ -1,6 +1,11 @@
 """Plan shape: no Python in the plans, pruned scans, partial aggregation, bounded broadcasts."""
 
+from helpers import message, write_log
+from pyspark.sql import functions as F
+
 from starloom.plans import csv, messages, star
+from starloom.plans.messages import log_path
+from starloom.sources.topic import read_log
 
 
 def _plan(df):
@@ -54,3 +59,16 @@ def test_dimensions_read_only_their_columns_from_the_landed_table(spark, sf001):
     schema = next(line for line in plan.split("\n") if "ReadSchema" in line)
     read = schema[schema.index("ReadSchema"):]
     assert "store_location" in read and "product_description" not in read and "customer_email" not in read
+
+
+def test_a_log_of_one_row_group_is_spread_although_it_has_many_splits(spark, tmp_tables):
+    write_log(spark, tmp_tables, [message(i, b"x", seconds=i) for i in range(400)])
+    whole = spark.read.parquet(log_path(tmp_tables)).coalesce(1)
+    whole.write.parquet(f"{tmp_tables}/one-file")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows = [r["count"] for r in read_log(spark, f"{tmp_tables}/one-file").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sum(rows) == 400 and max(rows) <= 200
