@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -21,6 +22,7 @@ from starloom.llm import (
     surrogates,
     token_counts,
 )
+from starloom.llm.text import distinct, mix
 
 random.seed(7)
 WORDS = ["".join(random.choices("abcdefghijklmnop", k=random.randint(2, 8))) for _ in range(400)]
@@ -83,6 +85,14 @@ def test_large_groups_are_joined_and_texts_with_a_common_part_are_not(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: 0 if i < 100 else i for i, _ in rows}
 
 
+@pytest.mark.parametrize("values", [0, 1, 5, 3000, 10**9])
+def test_distinct_hashes_equal_a_plain_count(values):
+    h = mix(np.random.default_rng(3).integers(0, max(values, 1), 5000 if values else 0).astype(np.uint64))
+    at, times = distinct(h)
+    assert (np.diff(at) > 0).all()
+    assert dict(zip(h[at].tolist(), times.tolist(), strict=True)) == collections.Counter(h.tolist())
+
+
 def test_only_common_shingles_leave_spark(spark, monkeypatch):
     phrase = prose(9, 60)
     rows = [(f"{prose(150, 1000 + i)} {phrase if i % 5 == 0 else ''}",) for i in range(300)]
